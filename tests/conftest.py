@@ -59,19 +59,22 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+def rows_of(pdf) -> list[tuple]:
     out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
+    records = pdf if isinstance(pdf, list) else pdf.astype(object).itertuples(index=False, name=None)
+    for rec in records:
         out.append(tuple(_norm(x) for x in rec))
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
 def assert_same_rows(spark_df, duck_con, sql: str):
     """The Spark result and the DuckDB statement give the same multiset of rows."""
-    got = spark_df.toPandas()
-    want = duck_con.execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got), rows_of(want)
+    got_rows = [tuple(r) for r in spark_df.collect()]
+    cur = duck_con.execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    want_rows = cur.fetchall()
+    assert list(spark_df.columns) == want_cols, (spark_df.columns, want_cols)
+    g, w = rows_of(got_rows), rows_of(want_rows)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
         assert a == b, (a, b)
