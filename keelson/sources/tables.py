@@ -27,15 +27,43 @@ RAW_TABLES = (
     CATEGORIES, BRANDS, STORE_LOCATIONS, EMPLOYEES, ORDER_RETURNS, RETURN_LINES,
 )
 
-ORDER_COLUMNS = (
-    "id", "order_number", "channel", "customer_id", "salesperson_id", "location_id",
-    "status", "subtotal", "discount_amount", "total", "placed_at", "created_at",
-    "updated_at",
-)
-LINE_COLUMNS = (
-    "id", "order_id", "product_variant_id", "quantity", "unit_price", "icms_rate",
-    "ipi_rate", "line_total",
-)
+# Declared schema of every raw table (DDL), in stored column order.
+RAW_SCHEMAS = {
+    SHOP_ORDERS: "id bigint, order_number string, channel string, customer_id bigint, salesperson_id bigint, "
+                 "location_id bigint, status string, subtotal decimal(18,2), discount_amount decimal(18,2), "
+                 "total decimal(18,2), placed_at timestamp_ntz, created_at timestamp_ntz, "
+                 "updated_at timestamp_ntz",
+    ORDER_LINES: "id bigint, order_id bigint, product_variant_id bigint, quantity int, unit_price decimal(18,2), "
+                 "icms_rate decimal(9,4), ipi_rate decimal(9,4), line_total decimal(18,2)",
+    SHOPPERS: "id bigint, person_type string, legal_name string, trade_name string, tax_id string, "
+              "state_registration string, email string, phone string, is_active boolean, "
+              "created_at timestamp_ntz, updated_at timestamp_ntz",
+    CATALOG_PRODUCTS: "id bigint, name string, description string, brand_id bigint, category_id bigint, "
+                      "ncm_code int, unit_of_measure string, is_active boolean, created_at timestamp_ntz, "
+                      "updated_at timestamp_ntz",
+    CATALOG_VARIANTS: "id bigint, product_id bigint, sku string, barcode_ean string, sale_price decimal(18,2), "
+                      "cost_price decimal(18,2), weight_kg decimal(12,3), icms_rate decimal(9,4), "
+                      "ipi_rate decimal(9,4), is_active boolean, created_at timestamp_ntz, "
+                      "updated_at timestamp_ntz",
+    CATEGORIES: "id bigint, name string, slug string, parent_category_id bigint, is_active boolean, "
+                "created_at timestamp_ntz, updated_at timestamp_ntz",
+    BRANDS: "id bigint, name string, country string, is_active boolean, created_at timestamp_ntz, "
+            "updated_at timestamp_ntz",
+    STORE_LOCATIONS: "id bigint, name string, location_type string, postal_code string, street string, "
+                     "number int, complement string, district string, city string, state string, "
+                     "country string, is_active boolean, created_at timestamp_ntz, updated_at timestamp_ntz",
+    EMPLOYEES: "id bigint, full_name string, cpf string, email string, role string, primary_location_id bigint, "
+               "hire_date timestamp_ntz, termination_date timestamp_ntz, is_active boolean, "
+               "created_at timestamp_ntz, updated_at timestamp_ntz",
+    ORDER_RETURNS: "id bigint, return_number string, order_id bigint, customer_id bigint, "
+                   "received_at_location_id bigint, status string, reason string, "
+                   "total_refund_amount decimal(18,2), created_at timestamp_ntz, updated_at timestamp_ntz",
+    RETURN_LINES: "id bigint, return_id bigint, order_item_id bigint, quantity decimal(12,3), action string, "
+                  "exchange_variant_id bigint, unit_refund_amount decimal(18,2)",
+}
+
+# Column names of every raw table, in stored order.
+RAW_COLUMNS = {name: tuple(part.split()[0] for part in ddl.split(", ")) for name, ddl in RAW_SCHEMAS.items()}
 
 
 def table_path(root: str, name: str) -> str:
