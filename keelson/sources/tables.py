@@ -62,6 +62,8 @@ RAW_SCHEMAS = {
                   "exchange_variant_id bigint, unit_refund_amount decimal(18,2)",
 }
 
+ORDER_COLUMNS_DDL = RAW_SCHEMAS[SHOP_ORDERS]
+
 # Column names of every raw table, in stored order.
 RAW_COLUMNS = {name: tuple(part.split()[0] for part in ddl.split(", ")) for name, ddl in RAW_SCHEMAS.items()}
 
