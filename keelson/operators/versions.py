@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType, ByteType, DateType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType,
+    TimestampNTZType, TimestampType,
+)
+
+_FIXED = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DateType,
+          TimestampType, TimestampNTZType)
+
+
+def _fixed_width(dtype) -> bool:
+    if isinstance(dtype, DecimalType):
+        return dtype.precision <= 18
+    return isinstance(dtype, _FIXED)
 
 
 def latest_versions(df: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
     """One row per ``key``: the row with the largest ``version``.
 
     Rows sharing key and version are identical copies, so the pick is unique.
-    Implemented as a single hash aggregate with ``max_by`` over a struct of the
-    remaining columns: the aggregate is partial on the map side, so a key that
-    repeats many times is reduced before the shuffle, and no window sort over
-    the whole table is needed.  Rows with a null version lose against any
-    non-null one.
+    When every carried column is fixed-width, each is picked with its own
+    ``max_by``, which Spark runs as a hash aggregate with map-side partial
+    aggregation (no sort).  Otherwise the columns travel together in one
+    struct, which Spark aggregates by sorting.  Either way a key that repeats
+    many times is reduced before the shuffle.
     """
     others = [c for c in df.columns if c != key]
-    picked = (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*others), F.col(version)).alias("_latest"))
-    )
+    if all(_fixed_width(df.schema[c].dataType) for c in others):
+        picks = [F.max_by(F.col(c), F.col(version)).alias(c) for c in others if c != version]
+        return df.groupBy(key).agg(*picks, F.max(version).alias(version)).select(key, *others)
+    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_latest"))
     return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
@@ -29,15 +44,21 @@ def one_row_per_key(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def current_orders(shop_orders: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+def current_orders(shop_orders: DataFrame, columns: Sequence[str] | None = None,
+                   flags: Mapping[str, Column] | None = None) -> DataFrame:
     """Current state of every order: latest ``updated_at`` per order id.
 
     ``columns`` narrows the scan to what the caller needs (``id`` and
-    ``updated_at`` are always read), which keeps the shuffle small.
+    ``updated_at`` are always read).  ``flags`` are boolean expressions over
+    the raw row (e.g. ``status = 'paid'``) evaluated before the reduction, so
+    text columns that only feed a predicate need not be carried through the
+    shuffle -- that keeps the reduction a hash aggregate.
     """
-    if columns is not None:
-        keep = ["id", "updated_at"] + [c for c in columns if c not in ("id", "updated_at")]
-        shop_orders = shop_orders.select(*keep)
+    flags = dict(flags or {})
+    if columns is not None or flags:
+        base = list(columns) if columns is not None else [c for c in shop_orders.columns]
+        keep = ["id", "updated_at"] + [c for c in base if c not in ("id", "updated_at")]
+        shop_orders = shop_orders.select(*keep, *[expr.alias(name) for name, expr in flags.items()])
     return latest_versions(shop_orders, "id", "updated_at")
 
 

@@ -41,8 +41,8 @@ SHOPPER_ATTRIBUTES = (
 def sale_orders(shop_orders: DataFrame, statuses: Sequence[str] = PAID,
                 columns: Sequence[str] = ("customer_id", "total")) -> DataFrame:
     """Current orders whose status is one of ``statuses`` (exact match)."""
-    cur = current_orders(shop_orders, ["status", *columns])
-    return cur.filter(F.col("status").isin(*statuses)).select("id", *columns)
+    cur = current_orders(shop_orders, list(columns), {"_sale": F.col("status").isin(*statuses)})
+    return cur.filter(F.col("_sale")).select("id", *columns)
 
 
 def variant_categories(variants: DataFrame, products: DataFrame, categories: DataFrame | None,

@@ -56,8 +56,8 @@ def monthly_demand(shop_orders: DataFrame, order_lines: DataFrame, variants: Dat
     Filters are applied before the joins (status and date on orders, activity
     on variants and products), so only demand rows are shuffled.
     """
-    o = (current_orders(shop_orders, ["status", "placed_at"])
-         .filter(F.col("status").isin(*statuses) & (F.col("placed_at") < F.lit(dt.datetime.fromisoformat(before))))
+    o = (current_orders(shop_orders, ["placed_at"], {"_sale": F.col("status").isin(*statuses)})
+         .filter(F.col("_sale") & (F.col("placed_at") < F.lit(dt.datetime.fromisoformat(before))))
          .select(F.col("id").alias("order_id"), month_start("placed_at").alias("month")))
     lines = unique_lines(order_lines.select("id", "order_id", "product_variant_id", "quantity")).drop("id")
     v = variants.filter(F.col("is_active")).select(F.col("id").alias("product_variant_id"), "product_id")

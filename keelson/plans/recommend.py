@@ -41,8 +41,8 @@ def interactions(shop_orders: DataFrame, order_lines: DataFrame, variants: DataF
     Quantity and repeats do not matter; orders without a customer are ignored
     and lines must reach an existing variant and product.
     """
-    o = (current_orders(shop_orders, ["status", "customer_id"])
-         .filter(F.col("status").isin(*statuses) & F.col("customer_id").isNotNull())
+    o = (current_orders(shop_orders, ["customer_id"], {"_sale": F.col("status").isin(*statuses)})
+         .filter(F.col("_sale") & F.col("customer_id").isNotNull())
          .select(F.col("id").alias("order_id"), "customer_id"))
     lines = unique_lines(order_lines.select("id", "order_id", "product_variant_id")).drop("id")
     vp = (variants.select(F.col("id").alias("product_variant_id"), "product_id")

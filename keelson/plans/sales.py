@@ -26,10 +26,11 @@ def daily_sales(shop_orders: DataFrame, channel: str = STORE_CHANNEL, statuses=N
 
     Orders with a null ``placed_at`` form one row with a null date.
     """
-    cur = current_orders(shop_orders, ["channel", "status", "total", "placed_at"])
-    sel = cur.filter(F.col("channel") == channel)
+    keep = F.col("channel") == channel
     if statuses:
-        sel = sel.filter(F.col("status").isin(*statuses))
+        keep = keep & F.col("status").isin(*statuses)
+    cur = current_orders(shop_orders, ["total", "placed_at"], {"_keep": keep})
+    sel = cur.filter(F.col("_keep"))
     return (
         sel.groupBy(F.to_date("placed_at").alias("sales_date"))
         .agg(F.sum(F.coalesce(F.col("total"), F.lit(0).cast(MONEY))).cast(MONEY).alias("sales_amount"))
