@@ -438,3 +438,17 @@ SELECT a.metric_orders, a.metric_revenue, k.kpi_orders, k.kpi_revenue,
         AND abs(coalesce(a.metric_revenue, 0) - coalesce(k.kpi_revenue, 0)) <= 0.01) AS passed
 FROM a, k
 """
+
+
+def loyal_customer_eligibility_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row: customers meeting the loyalty threshold, the count the loyal build reports."""
+    return loyal_eligible_count(*_catalogue(spark, root))
+
+
+LOYAL_CUSTOMER_ELIGIBILITY_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {_DIVERSITY_CTE},
+d AS (SELECT customer_id, count(DISTINCT category_id) AS diversity FROM div_lines GROUP BY customer_id)
+SELECT count(*)::BIGINT AS eligible_customers
+FROM metrics m JOIN d ON d.customer_id = m.customer_id
+WHERE d.diversity >= 13
+"""

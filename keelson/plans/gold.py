@@ -556,3 +556,22 @@ GOLD_FOREIGN_KEY_CHECKS_SQL = "\nUNION ALL\n".join(
     f")::BIGINT AS violations"
     for child, col, parent, req in FOREIGN_KEYS
 )
+
+
+def dim_product_lookup_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row: variants, and variants lacking a product, category or brand match."""
+    s = Sources(spark, root)
+    return dim_product_match_report(s.table(CATALOG_VARIANTS), s.table(CATALOG_PRODUCTS), s.table(CATEGORIES),
+                                    s.table(BRANDS))
+
+
+DIM_PRODUCT_LOOKUP_GAPS_SQL = """
+SELECT count(*)::BIGINT AS variants,
+       count(*) FILTER (WHERE p.id IS NULL)::BIGINT AS without_product,
+       count(*) FILTER (WHERE c.id IS NULL)::BIGINT AS without_category,
+       count(*) FILTER (WHERE b.id IS NULL)::BIGINT AS without_brand
+FROM catalog_variants v
+LEFT JOIN catalog_products p ON p.id = v.product_id
+LEFT JOIN categories c ON c.id = p.category_id
+LEFT JOIN brands b ON b.id = p.brand_id
+"""
