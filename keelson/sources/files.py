@@ -42,9 +42,21 @@ def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(out, key=lambda f: f.name.encode("utf-8"))
 
 
-def file_size(spark: SparkSession, path: str) -> int:
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """``path`` itself, or the data files of a folder written by Spark, in name order."""
     fs, p = _fs(spark, path)
-    return int(fs.getFileStatus(p).getLen())
+    if not fs.getFileStatus(p).isDirectory():
+        return [path]
+    return [e.path for e in list_dir(spark, path) if not e.is_dir and not e.name.startswith(("_", "."))]
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """Size in bytes of a file, or of all data files of a folder."""
+    total = 0
+    for f in data_files(spark, path):
+        fs, p = _fs(spark, f)
+        total += int(fs.getFileStatus(p).getLen())
+    return total
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
@@ -67,11 +79,26 @@ def first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str | No
         stream.close()
 
 
-def concatenate(spark: SparkSession, parts: list[str], target: str, header: str | None = None) -> None:
-    """Write ``header`` (if any) and then the bytes of ``parts``, in order, into ``target``."""
+def concatenate(spark: SparkSession, parts: list[str], target: str, header: str | None = None,
+                consume_parts: bool = False) -> None:
+    """Write ``header`` (if any) and then the bytes of ``parts``, in order, into ``target``.
+
+    With ``consume_parts`` on a file system that supports it (HDFS), the parts
+    are joined by the name node without moving bytes and disappear into the
+    target; elsewhere their bytes are copied in fixed-size buffers.
+    """
     fs, t = _fs(spark, target)
     fs.setWriteChecksum(False)
     jvm = spark.sparkContext._jvm
+    if consume_parts and parts and str(fs.getScheme()) == "hdfs":
+        out = fs.create(t, True)
+        out.write(bytearray(((header + "\n") if header is not None else "").encode("utf-8")))
+        out.close()
+        paths = jvm.java.util.ArrayList()
+        for part in parts:
+            paths.add(jvm.org.apache.hadoop.fs.Path(part))
+        fs.concat(t, paths.toArray(jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, 0)))
+        return
     out = fs.create(t, True)
     try:
         if header is not None:
