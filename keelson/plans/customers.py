@@ -100,10 +100,14 @@ def customer_category_diversity(shop_orders: DataFrame, order_lines: DataFrame,
     if by not in ("id", "name"):
         raise ValueError("by must be 'id' or 'name'")
     key = "category_id" if by == "id" else "category_name"
-    lines = sale_lines(sale_orders(shop_orders, statuses, ("customer_id",)), order_lines)
     vc = variant_categories(variants, products, categories, require_category=True)
-    categorised = lines.join(vc, "product_variant_id")
-    return categorised.groupBy("customer_id").agg(F.count_distinct(key).alias("category_diversity"))
+    # lines meet the variant -> category map first (the smaller side), so lines
+    # without a category are gone before the shuffle join with the orders
+    lines = unique_lines(order_lines.select("id", "order_id", "product_variant_id"))
+    categorised = lines.join(vc, "product_variant_id").select("order_id", key)
+    orders = sale_orders(shop_orders, statuses, ("customer_id",)).select(F.col("id").alias("order_id"), "customer_id")
+    joined = categorised.join(orders, "order_id")
+    return joined.groupBy("customer_id").agg(F.count_distinct(key).alias("category_diversity"))
 
 
 def _ticket_and_diversity(shop_orders, order_lines, variants, products, categories, by="id"):
