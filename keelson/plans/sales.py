@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.calendar import DAY_NAMES, days_between, iso_weekday, name_lookup
-from keelson.functions.money import MONEY, half_up_div, to_cents
+from keelson.functions.calendar import DAY_NAMES, days_between, iso_weekday, month_start, name_lookup
+from keelson.functions.money import MONEY, half_up_div, money_average, to_cents
 from keelson.operators.ranking import rank_small
 from keelson.operators.versions import current_orders
 from keelson.plans.customers import CURRENT_ORDERS_CTE
@@ -87,8 +87,27 @@ def weekday_sales(shop_orders: DataFrame, channel: str = STORE_CHANNEL) -> DataF
     return rank_small(out, [F.col("average_sales").asc(), F.col("iso_day_of_week").asc()], "sort_position")
 
 
+def monthly_paid_sales(shop_orders: DataFrame) -> DataFrame:
+    """Per month of placement and channel (exact value): paid orders, revenue and average ticket.
+
+    Revenue is the sum of non-null order totals at order grain; orders without
+    a placement date form a row with a null month.
+    """
+    cur = current_orders(shop_orders, ["total", "placed_at", "channel"], {"_paid": F.col("status") == "paid"})
+    agg = cur.filter(F.col("_paid")).groupBy(month_start("placed_at").alias("month"), "channel").agg(
+        F.count(F.lit(1)).alias("paid_orders"), F.sum("total").alias("_revenue"))
+    return agg.select("month", "channel", F.col("paid_orders").cast("long"),
+                      F.col("_revenue").cast(MONEY).alias("paid_revenue"),
+                      money_average("_revenue", "paid_orders").alias("average_ticket"))
+
+
 # ---------------------------------------------------------------- jobs
 
+
+def monthly_paid_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_paid_sales(read_table(spark, root, SHOP_ORDERS))
+
+
 def daily_pos_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_sales(read_table(spark, root, SHOP_ORDERS))
 
@@ -137,6 +156,16 @@ SELECT CAST(wd AS INTEGER) AS iso_day_of_week,
 FROM a
 """
 
+MONTHLY_PAID_SALES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT CAST(date_trunc('month', placed_at) AS DATE) AS month, channel, count(*)::BIGINT AS paid_orders,
+       CAST(sum(total) AS DECIMAL(18,2)) AS paid_revenue,
+       CAST(sign(sum(total)) * ((2 * abs(CAST(sum(total) * 100 AS HUGEINT)) + count(*)) // (2 * count(*))) / 100.0
+            AS DECIMAL(18,2)) AS average_ticket
+FROM cur_orders WHERE status = 'paid'
+GROUP BY 1, 2
+"""
+
 DAILY_DATE_SERIES_SQL = """
 WITH b AS (SELECT min(CAST(placed_at AS DATE)) AS s, max(CAST(placed_at AS DATE)) AS e FROM shop_orders)
 SELECT CAST(g.d AS DATE) AS date FROM b, generate_series(b.s, b.e, INTERVAL 1 DAY) AS g(d)
