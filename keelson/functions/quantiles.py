@@ -26,16 +26,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MAX_WALK_ROWS = 4_000_000
+
+
 def _order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int, buckets: int,
-                      accuracy: int) -> dict[int, object]:
-    """Values at 0-based ``ranks`` of the sorted non-null ``col``."""
+                      accuracy: int, depth: int = 0) -> dict[int, object]:
+    """Values at 0-based ``ranks`` of the sorted non-null ``col``.
+
+    A target bucket holding more than ``MAX_WALK_ROWS`` rows with more than
+    one distinct value is split again (recursively, on its rows only), so the
+    final walk never gives one task an unbounded group.
+    """
     probs = [i / buckets for i in range(1, buckets)]
     splits_row = values.agg(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("s")).first()
     splits = sorted(set(x for x in (splits_row["s"] or []) if x is not None and math.isfinite(x)))
     edges = [-math.inf] + splits + [math.inf]
     bucketed = Bucketizer(splits=edges, inputCol="_d", outputCol="_b", handleInvalid="keep").transform(
         values.withColumn("_d", F.col(col).cast("double")))
-    counts = {int(r["_b"]): r["n"] for r in bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stats = {int(r["_b"]): r for r in bucketed.groupBy("_b").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_d").alias("lo"), F.max("_d").alias("hi")).collect()}
+    counts = {b: r["n"] for b, r in stats.items()}
     start, offsets = 0, {}
     for b in sorted(counts):
         offsets[b] = start
@@ -48,6 +58,17 @@ def _order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int,
                 break
     if not wanted:
         return {}
+    out: dict[int, object] = {}
+    for b in list(wanted):
+        s = stats[b]
+        if s["n"] > MAX_WALK_ROWS and s["lo"] < s["hi"] and depth < 4:
+            inner = bucketed.filter(F.col("_b") == b).drop("_d", "_b")
+            found = _order_statistics(inner, col, [local for _, local in wanted[b]], s["n"], buckets, accuracy,
+                                      depth + 1)
+            for global_rank, local in wanted.pop(b):
+                out[global_rank] = found[local]
+    if not wanted:
+        return out
     w = Window.partitionBy("_b").orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
     walked = (bucketed.filter(F.col("_b").isin(list(wanted)))
               .groupBy("_b", col).agg(F.count(F.lit(1)).alias("_c"))
@@ -58,7 +79,6 @@ def _order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int,
             cond = (F.col("_b") == b) & (F.col("_cum") - F.col("_c") <= local) & (F.col("_cum") > local)
             conditions = cond if conditions is None else conditions | cond
     found = walked.filter(conditions).select("_b", col, "_c", "_cum").collect()
-    out: dict[int, object] = {}
     for b, items in wanted.items():
         for global_rank, local in items:
             for row in found:

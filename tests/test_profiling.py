@@ -49,6 +49,23 @@ def test_exact_quantiles_match_brute_force(spark):
         assert abs(g - want) < 1e-6, (p, g, want)
 
 
+def test_exact_quantiles_split_large_buckets_again(spark, monkeypatch):
+    from keelson.functions import quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_WALK_ROWS", 500)
+    rng = random.Random(3)
+    values = ([42.0] * 3000 + [rng.uniform(-1e4, 1e5) for _ in range(6000)]
+              + [rng.choice([1.0, 2.0, 3.0]) for _ in range(2000)])
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got, _ = exact_quantiles(df, "x", probs, buckets=8, accuracy=50)
+    s = sorted(values)
+    for p, g in zip(probs, got):
+        h = (len(s) - 1) * p
+        lo, hi = int(h), min(int(h) + 1, len(s) - 1)
+        assert abs(g - (s[lo] + (h - lo) * (s[hi] - s[lo]))) < 1e-6
+
+
 def test_iqr_hand_case(spark):
     orders = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 3, 4, 100])], "id long, total double")
     f = P.iqr_fences(orders)
