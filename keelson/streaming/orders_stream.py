@@ -136,10 +136,51 @@ def start_order_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, cha
     return writer.start()
 
 
+def _versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    if not files.exists(spark, folder):
+        return []
+    return sorted(int(e.name[len(prefix):]) for e in files.list_dir(spark, folder)
+                  if e.is_dir and e.name.startswith(prefix))
+
+
 def current_orders_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per order id: its latest version written so far."""
+    """One row per order id: its latest version written so far.
+
+    Reads the newest compacted snapshot (if any) plus the change-log batches
+    written after it; partition pruning skips the older batches.
+    """
+    snaps = _versions(spark, f"{out_dir}/orders_snapshot", "v=")
+    log = spark.read.schema(ORDER_COLUMNS_DDL + ", batch_id long").parquet(f"{out_dir}/orders_log")
+    if not snaps:
+        return latest_versions(log.drop("batch_id"))
+    last = snaps[-1]
+    snapshot = spark.read.schema(ORDER_COLUMNS_DDL).parquet(f"{out_dir}/orders_snapshot/v={last:012d}")
+    recent = log.filter(F.col("batch_id") > last).drop("batch_id")
+    return latest_versions(snapshot.unionByName(recent))
+
+
+def compact_current_orders(spark: SparkSession, out_dir: str) -> str | None:
+    """Fold the change log up to its last batch into a new snapshot of current orders.
+
+    Safe while the stream runs: batches written later stay in the log and
+    are merged on read.  Returns the snapshot folder, or ``None`` when there
+    is nothing to compact.
+    """
+    batches = _versions(spark, f"{out_dir}/orders_log", "batch_id=")
+    if not batches:
+        return None
+    last = batches[-1]
+    snaps = _versions(spark, f"{out_dir}/orders_snapshot", "v=")
     log = spark.read.schema(ORDER_COLUMNS_DDL + ", batch_id long").parquet(f"{out_dir}/orders_log")
-    return latest_versions(log.drop("batch_id"))
+    upto = log.filter(F.col("batch_id") <= last)
+    if snaps:
+        upto = upto.filter(F.col("batch_id") > snaps[-1]).drop("batch_id").unionByName(
+            spark.read.schema(ORDER_COLUMNS_DDL).parquet(f"{out_dir}/orders_snapshot/v={snaps[-1]:012d}"))
+    else:
+        upto = upto.drop("batch_id")
+    target = f"{out_dir}/orders_snapshot/v={last:012d}"
+    latest_versions(upto).write.mode("overwrite").parquet(target)
+    return target
 
 
 def daily_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
