@@ -39,6 +39,19 @@ def test_calendars(spark):
     assert (g["day_name_pt"], g["year_month"], g["trimestre"], g["date_key"]) == ("domingo", "2021-01", "T1", 20210103)
 
 
+def test_stored_calendar_is_extended_not_duplicated(spark):
+    import tempfile
+
+    from keelson.plans.calendar_store import store_reporting_calendar
+
+    path = tempfile.mkdtemp() + "/calendar"
+    assert store_reporting_calendar(spark, path, "2024-01-01", "2024-01-31") == 31
+    assert store_reporting_calendar(spark, path, "2024-01-01", "2024-01-31") == 0
+    assert store_reporting_calendar(spark, path, "2024-01-15", "2024-02-10") == 10
+    stored = spark.read.parquet(path)
+    assert stored.count() == 41 and stored.select("date_key").distinct().count() == 41
+
+
 def _o(i, channel, status, total, day):
     ts = dt.datetime.fromisoformat(day)
     return (i, f"N{i}", channel, 1, None, 1, status, Decimal(total), Decimal(0), Decimal(total), ts, ts, ts)
