@@ -105,7 +105,8 @@ def customer_category_diversity(shop_orders: DataFrame, order_lines: DataFrame,
     # without a category are gone before the shuffle join with the orders
     lines = unique_lines(order_lines.select("id", "order_id", "product_variant_id"))
     categorised = lines.join(vc, "product_variant_id").select("order_id", key)
-    orders = sale_orders(shop_orders, statuses, ("customer_id",)).select(F.col("id").alias("order_id"), "customer_id")
+    orders = sale_orders(shop_orders, statuses, ("customer_id",)).select(
+        F.col("id").alias("order_id"), "customer_id")
     joined = categorised.join(orders, "order_id")
     return joined.groupBy("customer_id").agg(F.count_distinct(key).alias("category_diversity"))
 
