@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from keelson.functions.calendar import DAY_NAMES, days_between, iso_weekday, month_start, name_lookup
 from keelson.functions.money import MONEY, half_up_div, money_average, to_cents
-from keelson.operators.ranking import rank_small
-from keelson.operators.versions import current_orders
+from keelson.operators.ranking import global_positions, rank_small
+from keelson.operators.versions import current_orders, unique_lines
 from keelson.plans.customers import CURRENT_ORDERS_CTE
-from keelson.sources.tables import SHOP_ORDERS, read_table
+from keelson.sources.tables import CATALOG_PRODUCTS, CATALOG_VARIANTS, ORDER_LINES, SHOP_ORDERS, read_table
 
 STORE_CHANNEL = "pos"
 
@@ -101,9 +101,41 @@ def monthly_paid_sales(shop_orders: DataFrame) -> DataFrame:
                       money_average("_revenue", "paid_orders").alias("average_ticket"))
 
 
+def product_sales_ranking(shop_orders: DataFrame, order_lines: DataFrame, variants: DataFrame,
+                          products: DataFrame) -> DataFrame:
+    """Per product: units, line revenue and orders from paid orders, positioned by units.
+
+    Revenue here is item-level (``line_total``), never an allocation of order
+    totals.  Lines must reach an existing variant and product; variants roll
+    up to their product.  Positions run 1..n by units descending, then product
+    id, with a distributed sort.
+    """
+    paid = current_orders(shop_orders, [], {"_paid": F.col("status") == "paid"}).filter(F.col("_paid")) \
+        .select(F.col("id").alias("order_id"))
+    lines = unique_lines(order_lines.select("id", "order_id", "product_variant_id", "quantity", "line_total"))
+    vp = (variants.select(F.col("id").alias("product_variant_id"), "product_id")
+          .join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
+                "product_id"))
+    sold = lines.join(vp, "product_variant_id").join(paid, "order_id")
+    agg = sold.groupBy("product_id").agg(
+        F.sum("quantity").cast("long").alias("units"),
+        F.sum("line_total").cast(MONEY).alias("line_revenue"),
+        F.count_distinct("order_id").alias("orders"),
+        F.first("product_name").alias("product_name"))
+    ranked = global_positions(agg, [F.col("units").desc(), F.col("product_id").asc()], "ranking_position")
+    return ranked.select("ranking_position", "product_id", "product_name", "units", "line_revenue",
+                         F.col("orders").cast("long"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def product_sales_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+    return product_sales_ranking(read_table(spark, root, SHOP_ORDERS), read_table(spark, root, ORDER_LINES),
+                                 read_table(spark, root, CATALOG_VARIANTS), read_table(spark, root, CATALOG_PRODUCTS))
+
+
+
 def monthly_paid_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_paid_sales(read_table(spark, root, SHOP_ORDERS))
 
@@ -166,6 +198,22 @@ FROM cur_orders WHERE status = 'paid'
 GROUP BY 1, 2
 """
 
+PRODUCT_SALES_RANKING_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+s AS (
+    SELECT p.id AS product_id, any_value(p.name) AS product_name, sum(l.quantity)::BIGINT AS units,
+           CAST(sum(l.line_total) AS DECIMAL(18,2)) AS line_revenue, count(DISTINCT l.order_id)::BIGINT AS orders
+    FROM cur_lines l
+    JOIN cur_orders o ON o.id = l.order_id AND o.status = 'paid'
+    JOIN catalog_variants v ON v.id = l.product_variant_id
+    JOIN catalog_products p ON p.id = v.product_id
+    GROUP BY p.id
+)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, product_id) AS INTEGER) AS ranking_position,
+       product_id, product_name, units, line_revenue, orders
+FROM s
+"""
+
 DAILY_DATE_SERIES_SQL = """
 WITH b AS (SELECT min(CAST(placed_at AS DATE)) AS s, max(CAST(placed_at AS DATE)) AS e FROM shop_orders)
 SELECT CAST(g.d AS DATE) AS date FROM b, generate_series(b.s, b.e, INTERVAL 1 DAY) AS g(d)
