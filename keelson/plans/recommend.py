@@ -70,30 +70,42 @@ def co_purchases(inter: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
     Counting is partial on the map side, so only one row per pair and task
     crosses the shuffle.
     """
+    return _pair_counts(inter, chunk, with_buyers=False)
+
+
+def _pair_counts(inter: DataFrame, chunk: int, with_buyers: bool) -> DataFrame:
     sizes = inter.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_size"))
     salted = inter.join(sizes, "customer_id").withColumn(
         "_buckets", ((F.col("_size") + (chunk - 1)) / chunk).cast("long"))
+    extra_a, extra_b, keys = [], [], ["product_a", "product_b"]
+    if with_buyers:
+        # buyer counts ride along from the interactions (one join at interaction
+        # size) instead of being joined twice onto the much larger pair table
+        salted = salted.join(buyer_counts(inter), "product_id")
+        extra_a, extra_b, keys = [F.col("buyers").alias("_na")], [F.col("buyers").alias("_nb")], keys + ["_na", "_nb"]
     left = salted.select(
-        "customer_id", F.col("product_id").alias("product_a"),
+        "customer_id", F.col("product_id").alias("product_a"), *extra_a,
         F.pmod(F.xxhash64("product_id"), F.col("_buckets")).alias("_salt"))
     right = salted.select(
-        "customer_id", F.col("product_id").alias("product_b"),
+        "customer_id", F.col("product_id").alias("product_b"), *extra_b,
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1)).alias("_salt"))
     pairs = left.join(right, ["customer_id", "_salt"]).filter(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("co_buyers"))
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("co_buyers"))
 
 
 def item_similarity(inter: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
-    """Cosine similarity for every ordered pair with a shared customer, diagonal included."""
-    co = co_purchases(inter, chunk)
-    buyers = buyer_counts(inter)
-    both = co.unionByName(co.select(F.col("product_b").alias("product_a"),
-                                    F.col("product_a").alias("product_b"), "co_buyers"))
-    diagonal = buyers.select(F.col("product_id").alias("product_a"), F.col("product_id").alias("product_b"),
-                             F.col("buyers").alias("co_buyers"))
-    ba = buyers.select(F.col("product_id").alias("product_a"), F.col("buyers").alias("_na"))
-    bb = buyers.select(F.col("product_id").alias("product_b"), F.col("buyers").alias("_nb"))
-    return (both.unionByName(diagonal).join(ba, "product_a").join(bb, "product_b")
+    """Cosine similarity for every ordered pair with a shared customer, diagonal included.
+
+    Pairs are generated once as a < b (with both buyer counts attached) and
+    mirrored by swapping columns, so no join runs on the pair table.
+    """
+    co = _pair_counts(inter, chunk, with_buyers=True)
+    mirrored = co.select(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"),
+                         F.col("_nb").alias("_na"), F.col("_na").alias("_nb"), "co_buyers")
+    diagonal = buyer_counts(inter).select(
+        F.col("product_id").alias("product_a"), F.col("product_id").alias("product_b"),
+        F.col("buyers").alias("_na"), F.col("buyers").alias("_nb"), F.col("buyers").alias("co_buyers"))
+    return (co.unionByName(mirrored).unionByName(diagonal)
             .select("product_a", "product_b", F.col("co_buyers").cast("long").alias("co_buyers"),
                     _cosine("co_buyers", "_na", "_nb").alias("similarity")))
 
