@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.ranking import rank_small, top_k, top_k_per_group
+from keelson.operators.ranking import top_k, top_k_per_group
 from keelson.operators.versions import current_orders, unique_lines
 from keelson.plans.customers import CURRENT_ORDERS_CTE as _CUR
 from keelson.plans.forecast import resolve_product_id
