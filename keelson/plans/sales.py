@@ -16,7 +16,9 @@ from keelson.functions.money import MONEY, half_up_div, money_average, to_cents
 from keelson.operators.ranking import global_positions, rank_small
 from keelson.operators.versions import current_orders, unique_lines
 from keelson.plans.customers import CURRENT_ORDERS_CTE
-from keelson.sources.tables import CATALOG_PRODUCTS, CATALOG_VARIANTS, ORDER_LINES, SHOP_ORDERS, read_table
+from keelson.sources.tables import (
+    CATALOG_PRODUCTS, CATALOG_VARIANTS, EMPLOYEES, ORDER_LINES, SHOP_ORDERS, STORE_LOCATIONS, read_table,
+)
 
 STORE_CHANNEL = "pos"
 
@@ -127,9 +129,47 @@ def product_sales_ranking(shop_orders: DataFrame, order_lines: DataFrame, varian
                          F.col("orders").cast("long"))
 
 
+def salesperson_performance(shop_orders: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per salesperson: paid orders, revenue and average ticket, with the employee's name.
+
+    Orders without a salesperson are left out; former staff keep their rows;
+    a salesperson missing from the employee table keeps a null name.
+    """
+    cur = current_orders(shop_orders, ["salesperson_id", "total"], {"_paid": F.col("status") == "paid"})
+    agg = (cur.filter(F.col("_paid") & F.col("salesperson_id").isNotNull())
+           .groupBy("salesperson_id").agg(F.count(F.lit(1)).alias("paid_orders"), F.sum("total").alias("_revenue")))
+    staff = employees.select(F.col("id").alias("salesperson_id"), "full_name", "is_active")
+    return agg.join(staff, "salesperson_id", "left").select(
+        "salesperson_id", "full_name", "is_active", F.col("paid_orders").cast("long"),
+        F.col("_revenue").cast(MONEY).alias("paid_revenue"),
+        money_average("_revenue", "paid_orders").alias("average_ticket"))
+
+
+def location_monthly_sales(shop_orders: DataFrame, store_locations: DataFrame) -> DataFrame:
+    """Per location and month of placement: paid orders and revenue, with the location's name and type."""
+    cur = current_orders(shop_orders, ["location_id", "total", "placed_at"], {"_paid": F.col("status") == "paid"})
+    agg = (cur.filter(F.col("_paid"))
+           .groupBy("location_id", month_start("placed_at").alias("month"))
+           .agg(F.count(F.lit(1)).alias("paid_orders"), F.sum("total").alias("_revenue")))
+    sites = store_locations.select(F.col("id").alias("location_id"), F.col("name").alias("location_name"),
+                                   "location_type")
+    return agg.join(sites, "location_id", "left").select(
+        "location_id", "location_name", "location_type", "month", F.col("paid_orders").cast("long"),
+        F.col("_revenue").cast(MONEY).alias("paid_revenue"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def salesperson_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    return salesperson_performance(read_table(spark, root, SHOP_ORDERS), read_table(spark, root, EMPLOYEES))
+
+
+def location_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    return location_monthly_sales(read_table(spark, root, SHOP_ORDERS), read_table(spark, root, STORE_LOCATIONS))
+
+
+
 def product_sales_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return product_sales_ranking(read_table(spark, root, SHOP_ORDERS), read_table(spark, root, ORDER_LINES),
                                  read_table(spark, root, CATALOG_VARIANTS), read_table(spark, root, CATALOG_PRODUCTS))
@@ -214,6 +254,26 @@ SELECT CAST(row_number() OVER (ORDER BY units DESC, product_id) AS INTEGER) AS r
 FROM s
 """
 
+SALESPERSON_PERFORMANCE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+a AS (SELECT salesperson_id, count(*) AS n, sum(total) AS s FROM cur_orders
+      WHERE status = 'paid' AND salesperson_id IS NOT NULL GROUP BY salesperson_id)
+SELECT a.salesperson_id, e.full_name, e.is_active, a.n::BIGINT AS paid_orders,
+       CAST(a.s AS DECIMAL(18,2)) AS paid_revenue,
+       CAST(sign(a.s) * ((2 * abs(CAST(a.s * 100 AS HUGEINT)) + a.n) // (2 * a.n)) / 100.0 AS DECIMAL(18,2))
+         AS average_ticket
+FROM a LEFT JOIN employees e ON e.id = a.salesperson_id
+"""
+
+LOCATION_MONTHLY_SALES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+a AS (SELECT location_id, CAST(date_trunc('month', placed_at) AS DATE) AS month, count(*) AS n, sum(total) AS s
+      FROM cur_orders WHERE status = 'paid' GROUP BY 1, 2)
+SELECT a.location_id, l.name AS location_name, l.location_type, a.month, a.n::BIGINT AS paid_orders,
+       CAST(a.s AS DECIMAL(18,2)) AS paid_revenue
+FROM a LEFT JOIN store_locations l ON l.id = a.location_id
+"""
+
 DAILY_DATE_SERIES_SQL = """
 WITH b AS (SELECT min(CAST(placed_at AS DATE)) AS s, max(CAST(placed_at AS DATE)) AS e FROM shop_orders)
 SELECT CAST(g.d AS DATE) AS date FROM b, generate_series(b.s, b.e, INTERVAL 1 DAY) AS g(d)
