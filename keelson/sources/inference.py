@@ -77,33 +77,51 @@ def _merge(flags: int) -> str:
     return INTEGER
 
 
-def infer_types(df: DataFrame, text_columns: Sequence[str] = ("cpf",)) -> list[dict]:
-    """Inferred type, and decimal precision and scale, for every column of a string table.
+def _cells(df: DataFrame, table: str) -> DataFrame:
+    """(table, column position, raw text) for every cell: one row per cell."""
+    cells = F.explode(F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.col(f"`{name}`").alias("v"))
+                                for i, name in enumerate(df.columns)]))
+    return df.select(cells.alias("_c")).select(F.lit(table).alias("table_name"), "_c.pos", "_c.v")
+
+
+def infer_many(tables: dict[str, DataFrame], text_columns: Sequence[str] = ("cpf",)) -> dict[str, list[dict]]:
+    """Inferred type, precision and scale for every column of several string tables, in one job.
 
-    One aggregate job; the result has one entry per column.
+    Cells are unpivoted to (table, position, value) rows so one small
+    classification expression serves every column; the per-column merge is a
+    ``bit_or`` with map-side partial aggregation, so only one row per column
+    reaches the driver.
     """
     forced = {c.lower() for c in text_columns}
-    aggs = []
-    for i, name in enumerate(df.columns):
-        c = F.col(f"`{name}`")
-        flag = cell_flag(c)
-        s = _strip(c)
-        num = flag.isin(_NUM, _NUMINT, _INT, _BIG)
-        plain = F.regexp_replace(s, r"^[+-]", "")
-        frac = F.when(num & plain.contains("."), F.length(F.substring_index(plain, ".", -1))).otherwise(0)
-        whole = F.when(num, F.length(F.regexp_replace(F.substring_index(plain, ".", 1), "^0+", ""))).otherwise(0)
-        aggs += [F.bit_or(flag).alias(f"f{i}"), F.max(frac).alias(f"s{i}"), F.max(whole).alias(f"w{i}")]
-    row = df.agg(*aggs).first()
-    out = []
-    for i, name in enumerate(df.columns):
-        kind = TEXT if name.lower() in forced else _merge(int(row[f"f{i}"] or 0))
-        scale = int(row[f"s{i}"] or 0)
-        whole = int(row[f"w{i}"] or 0)
-        out.append({"column_name": name, "column_position": i + 1, "inferred_type": kind,
-                    "precision": min(38, max(1, whole + scale)), "scale": min(scale, 37)})
+    parts = [_cells(df, name) for name, df in tables.items()]
+    cells = parts[0]
+    for p in parts[1:]:
+        cells = cells.unionByName(p)
+    flag = cell_flag(F.col("v"))
+    plain = F.regexp_replace(_strip(F.col("v")), r"^[+-]", "")
+    num = flag.isin(_NUM, _NUMINT, _INT, _BIG)
+    frac = F.when(num & plain.contains("."), F.length(F.substring_index(plain, ".", -1))).otherwise(0)
+    whole = F.when(num, F.length(F.regexp_replace(F.substring_index(plain, ".", 1), "^0+", ""))).otherwise(0)
+    stats = {(r["table_name"], r["pos"]): r for r in cells.groupBy("table_name", "pos").agg(
+        F.bit_or(flag).alias("f"), F.max(frac).alias("s"), F.max(whole).alias("w")).collect()}
+    out: dict[str, list[dict]] = {}
+    for name, df in tables.items():
+        entries = []
+        for i, col in enumerate(df.columns):
+            r = stats.get((name, i + 1))
+            flags, scale, digits = (int(r["f"] or 0), int(r["s"] or 0), int(r["w"] or 0)) if r else (0, 0, 0)
+            kind = TEXT if col.lower() in forced else _merge(flags)
+            entries.append({"column_name": col, "column_position": i + 1, "inferred_type": kind,
+                            "precision": min(38, max(1, digits + scale)), "scale": min(scale, 37)})
+        out[name] = entries
     return out
 
 
+def infer_types(df: DataFrame, text_columns: Sequence[str] = ("cpf",)) -> list[dict]:
+    """Inferred type, and decimal precision and scale, for every column of a string table."""
+    return infer_many({"t": df}, text_columns)["t"]
+
+
 def spark_type(entry: dict) -> str:
     """Spark SQL type for an inferred column."""
     kind = entry["inferred_type"]

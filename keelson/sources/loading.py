@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keelson.operators.joins import symmetric_difference
 from keelson.sources import files
 from keelson.sources.csv_io import csv_file_paths, read_header, scan_csv, scan_csv_strings
-from keelson.sources.inference import infer_types, schema_ddl
+from keelson.sources.inference import infer_many, infer_types, schema_ddl
 
 
 log = logging.getLogger(__name__)
@@ -67,10 +67,22 @@ def infer_csv_schema(spark: SparkSession, path: str, text_columns: Sequence[str]
     return infer_types(scan_csv_strings(spark, path, header), text_columns)
 
 
+def infer_files(spark: SparkSession, paths: Sequence[tuple[str, str]],
+                text_columns: Sequence[str] = ("cpf",)) -> dict[str, list[dict]]:
+    """Inferred schemas of several CSV files (table name, path) from one scan of all of them."""
+    tables = {}
+    for table, path in paths:
+        header = read_header(spark, path)
+        if header is None:
+            raise LoadError(f"{path} is empty")
+        tables[table] = scan_csv_strings(spark, path, header)
+    return infer_many(tables, text_columns)
+
+
 def infer_directory(spark: SparkSession, folder: str, schema_path: str | None = None,
                     text_columns: Sequence[str] = ("cpf",)) -> DataFrame:
     """Inferred type of every column of every CSV file in ``folder``; saved when ``schema_path`` is given."""
-    schemas = {table: infer_csv_schema(spark, path, text_columns) for table, path in csv_file_paths(spark, folder)}
+    schemas = infer_files(spark, csv_file_paths(spark, folder), text_columns)
     if schema_path:
         save_schemas(spark, schemas, schema_path)
     return schemas_frame(spark, schemas).select("table_name", "column_name", "column_position", "inferred_type")
@@ -191,7 +203,7 @@ def load_directory(spark: SparkSession, folder: str, warehouse: str, schema_path
     paths = csv_file_paths(spark, folder)
     schemas = load_schemas(spark, schema_path)
     if schemas is None:
-        schemas = {table: infer_csv_schema(spark, path, text_columns) for table, path in paths}
+        schemas = infer_files(spark, paths, text_columns)
         save_schemas(spark, schemas, schema_path)
     create_missing_tables(spark, {t: e for t, e in schemas.items() if any(t == p for p, _ in paths)}, warehouse)
     report = []
