@@ -60,23 +60,25 @@ def _track_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     for pdf in batches:
         if pdf.empty:
             continue
-        row = pdf.loc[pdf["updated_at"].idxmax()]
-        if best is None or row["updated_at"] > best["updated_at"]:
-            best = row
+        candidate = pdf.iloc[[int(pdf["updated_at"].to_numpy().argmax())]]
+        if best is None or candidate["updated_at"].iat[0] > best["updated_at"].iat[0]:
+            best = candidate
     if best is None:
         return
+    newest = _to_py(best["updated_at"].iat[0])
     prev = state.get if state.exists else None
-    if prev is not None and _to_py(best["updated_at"]) <= prev[0]:
+    if prev is not None and newest <= prev[0]:
         return
-    placed = _to_py(best["placed_at"])
-    day = placed.date() if placed is not None else None
-    state.update((_to_py(best["updated_at"]), day, best["channel"], best["total"]))
-    out = {c: [best[c]] for c in _ORDER_NAMES}
-    out["prev_present"] = [prev is not None]
+    placed = _to_py(best["placed_at"].iat[0])
+    total = best["total"].iat[0]
+    state.update((newest, placed.date() if placed is not None else None, best["channel"].iat[0],
+                  None if total is None or pd.isna(total) else total))
+    out = best.reset_index(drop=True)
+    out["prev_present"] = prev is not None
     out["prev_sales_date"] = [prev[1] if prev is not None else None]
     out["prev_channel"] = [prev[2] if prev is not None else None]
     out["prev_total"] = [prev[3] if prev is not None else None]
-    yield pd.DataFrame(out)
+    yield out
 
 
 def order_changes(stream: DataFrame) -> DataFrame:
