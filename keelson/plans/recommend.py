@@ -113,19 +113,21 @@ def item_similarity(inter: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
 def similarity_to(inter: DataFrame, target_product_id: int) -> DataFrame:
     """Similarity of one product to every purchased product, zeros included.
 
-    Fails when the target has no interaction.  Only the target's buyer count,
-    a single number, reaches the driver.
+    The plan stays lazy: the target's buyer count is an uncorrelated scalar
+    subquery, and a target without interactions makes the query fail when it
+    runs (``raise_error``), so nothing is computed twice or brought to the
+    driver while the plan is built.
     """
-    n_target = inter.filter(F.col("product_id") == target_product_id).count()
-    if n_target == 0:
-        raise ValueError(f"product {target_product_id} has no interactions")
     target_buyers = inter.filter(F.col("product_id") == target_product_id).select("customer_id")
+    n_target = target_buyers.agg(F.count(F.lit(1))).scalar()
+    checked = F.when(n_target > 0, n_target).otherwise(
+        F.raise_error(F.lit(f"product {target_product_id} has no interactions")).cast("long"))
     co = (inter.join(target_buyers, "customer_id", "left_semi")
           .groupBy("product_id").agg(F.count(F.lit(1)).alias("_co")))
     return (buyer_counts(inter).join(co, "product_id", "left")
             .select("product_id", F.coalesce(F.col("_co"), F.lit(0)).cast("long").alias("co_buyers"),
                     (F.coalesce(F.col("_co"), F.lit(0))
-                     / F.sqrt((F.col("buyers") * F.lit(n_target)).cast("double"))).alias("similarity")))
+                     / F.sqrt((F.col("buyers") * checked).cast("double"))).alias("similarity")))
 
 
 def recommend_for(inter: DataFrame, products: DataFrame, target_product_id: int, k: int = K) -> DataFrame:
@@ -155,18 +157,18 @@ def recommendations_all(inter: DataFrame, k: int = K, chunk: int = BASKET_CHUNK)
     Products sharing no buyer have similarity 0 and rank after every positive
     one, by id.  Such zero-similarity candidates are needed only for products
     with fewer than ``k`` positive partners, and they are always among the
-    ``2k + 1`` lowest product ids, so that short list is the only thing taken
-    to the driver.
+    ``2k + 1`` lowest product ids; that short list is a scalar subquery
+    exploded next to each such product, so no join without keys is needed.
     """
     sims = item_similarity(inter, chunk).filter(F.col("product_a") != F.col("product_b"))
     positive = top_k_per_group(sims, ["product_a"], [F.col("similarity").desc(), F.col("product_b").asc()], k)
     buyers = buyer_counts(inter)
-    lowest = [r["product_id"] for r in buyers.select("product_id").orderBy("product_id").limit(2 * k + 1).collect()]
+    lowest = (buyers.select("product_id").orderBy("product_id").limit(2 * k + 1)
+              .agg(F.collect_list("product_id")).scalar())
     short = (buyers.select(F.col("product_id").alias("product_a"))
              .join(positive.groupBy("product_a").agg(F.count(F.lit(1)).alias("_m")), "product_a", "left")
              .filter(F.coalesce(F.col("_m"), F.lit(0)) < k))
-    zeros = (short.select("product_a", F.explode(F.array(*[F.lit(x).cast("long") for x in lowest]))
-                          .alias("product_b"))
+    zeros = (short.select("product_a", F.explode(lowest).alias("product_b"))
              .filter(F.col("product_a") != F.col("product_b"))
              .join(positive.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
              .withColumn("similarity", F.lit(0.0)))

@@ -90,8 +90,8 @@ def test_fill_with_zero_similarity(spark):
 
 def test_unknown_target_fails(spark):
     inter = _inter(spark, [(1, 1)])
-    with pytest.raises(ValueError):
-        R.similarity_to(inter, 99)
+    with pytest.raises(Exception, match="has no interactions"):
+        R.similarity_to(inter, 99).collect()
 
 
 def test_interaction_matrix(spark):
