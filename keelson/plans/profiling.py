@@ -39,9 +39,18 @@ def table_overview(orders: DataFrame, date_col: str = "created_at", value_col: s
         money_average("_sum", "_n").alias("mean_total"))
 
 
-def iqr_fences(orders: DataFrame, col: str = "total", k: float = IQR_K) -> dict[str, float | None]:
-    """Exact quartiles and Tukey fences of ``col`` (a few scalars on the driver)."""
-    (p25, p75), n = exact_quantiles(orders, col, [0.25, 0.75])
+def iqr_fences(orders: DataFrame, col: str = "total", k: float = IQR_K,
+               approximate: bool = False) -> dict[str, float | None]:
+    """Quartiles and Tukey fences of ``col`` (a few scalars on the driver).
+
+    Exact by default; ``approximate`` uses one ``percentile_approx`` pass
+    (rank error about n / 10,000) for very large tables.
+    """
+    if approximate:
+        row = approx_quantiles(orders, col, [0.25, 0.75]).first()
+        p25, p75 = row["p25"], row["p75"]
+    else:
+        (p25, p75), _ = exact_quantiles(orders, col, [0.25, 0.75])
     if p25 is None:
         return {"p25": None, "p75": None, "iqr": None, "lower_fence": None, "upper_fence": None}
     iqr = p75 - p25
@@ -55,9 +64,9 @@ def _outside(col: str, fences: Mapping[str, float | None]):
     return (x < F.lit(fences["lower_fence"])) | (x > F.lit(fences["upper_fence"]))
 
 
-def iqr_summary(orders: DataFrame, col: str = "total", k: float = IQR_K) -> DataFrame:
+def iqr_summary(orders: DataFrame, col: str = "total", k: float = IQR_K, approximate: bool = False) -> DataFrame:
     """Quartiles, IQR, fences, outlier count and share of all rows (nulls in the denominator)."""
-    f = iqr_fences(orders, col, k)
+    f = iqr_fences(orders, col, k, approximate)
     agg = orders.agg(F.count_if(_outside(col, f)).alias("outlier_count"), F.count(F.lit(1)).alias("_rows"))
     return agg.select(
         *[F.lit(f[name]).cast("double").alias(name) for name in ("p25", "p75", "iqr", "lower_fence", "upper_fence")],
