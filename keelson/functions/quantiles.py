@@ -91,7 +91,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], buckets: in
                     accuracy: int = 10000) -> tuple[list[float | None], int]:
     """Exact quantiles with linear interpolation, and the non-null count.
 
-    For ``probs`` p the result is ``x[lo] + (h - lo) * (x[hi] - x[lo])`` with
+    For ``probs`` p the result is ``x[lo] * (1 - d) + x[hi] * d``, ``d = h - lo``, with
     ``h = (n - 1) * p`` over the sorted non-null values.  Returns ``None`` per
     quantile when there is no value.
     """
@@ -110,7 +110,9 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], buckets: in
     result = []
     for h, lo, hi in plan:
         a, b = float(stats[lo]), float(stats[hi])
-        result.append(a + (h - lo) * (b - a))
+        d = h - lo
+        # the same floating-point form as Spark's exact percentile and SQL engines
+        result.append(a * (1 - d) + b * d)
     return result, n
 
 
