@@ -51,7 +51,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        return v
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):
