@@ -17,7 +17,8 @@ from keelson.operators.ranking import global_positions, rank_small
 from keelson.operators.versions import current_orders, unique_lines
 from keelson.plans.customers import CURRENT_ORDERS_CTE
 from keelson.sources.tables import (
-    CATALOG_PRODUCTS, CATALOG_VARIANTS, EMPLOYEES, ORDER_LINES, SHOP_ORDERS, STORE_LOCATIONS, read_table,
+    CATALOG_PRODUCTS, CATALOG_VARIANTS, CATEGORIES, EMPLOYEES, ORDER_LINES, SHOP_ORDERS, STORE_LOCATIONS,
+    read_table,
 )
 
 STORE_CHANNEL = "pos"
@@ -129,6 +130,27 @@ def product_sales_ranking(shop_orders: DataFrame, order_lines: DataFrame, varian
                          F.col("orders").cast("long"))
 
 
+def category_monthly_units(shop_orders: DataFrame, order_lines: DataFrame, variants: DataFrame,
+                           products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category and month of placement: units and item-level revenue from paid orders.
+
+    Lines reach their category through variant and product (a null category
+    id drops out); the category name is looked up and may be null.
+    """
+    paid = current_orders(shop_orders, ["placed_at"], {"_paid": F.col("status") == "paid"}) \
+        .filter(F.col("_paid")).select(F.col("id").alias("order_id"), month_start("placed_at").alias("month"))
+    lines = unique_lines(order_lines.select("id", "order_id", "product_variant_id", "quantity", "line_total"))
+    vc = (variants.select(F.col("id").alias("product_variant_id"), "product_id")
+          .join(products.select(F.col("id").alias("product_id"), "category_id"), "product_id")
+          .filter(F.col("category_id").isNotNull()))
+    agg = (lines.join(vc, "product_variant_id").join(paid, "order_id")
+           .groupBy("category_id", "month")
+           .agg(F.sum("quantity").cast("long").alias("units"), F.sum("line_total").cast(MONEY).alias("line_revenue")))
+    names = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    return agg.join(names, "category_id", "left").select("category_id", "category_name", "month", "units",
+                                                          "line_revenue")
+
+
 def salesperson_performance(shop_orders: DataFrame, employees: DataFrame) -> DataFrame:
     """Per salesperson: paid orders, revenue and average ticket, with the employee's name.
 
@@ -161,6 +183,12 @@ def location_monthly_sales(shop_orders: DataFrame, store_locations: DataFrame) -
 # ---------------------------------------------------------------- jobs
 
 
+def category_monthly_units_job(spark: SparkSession, root: str) -> DataFrame:
+    return category_monthly_units(read_table(spark, root, SHOP_ORDERS), read_table(spark, root, ORDER_LINES),
+                                  read_table(spark, root, CATALOG_VARIANTS), read_table(spark, root, CATALOG_PRODUCTS),
+                                  read_table(spark, root, CATEGORIES))
+
+
 def salesperson_performance_job(spark: SparkSession, root: str) -> DataFrame:
     return salesperson_performance(read_table(spark, root, SHOP_ORDERS), read_table(spark, root, EMPLOYEES))
 
@@ -254,6 +282,22 @@ SELECT CAST(row_number() OVER (ORDER BY units DESC, product_id) AS INTEGER) AS r
 FROM s
 """
 
+CATEGORY_MONTHLY_UNITS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+a AS (
+    SELECT p.category_id, CAST(date_trunc('month', o.placed_at) AS DATE) AS month,
+           sum(l.quantity)::BIGINT AS units, CAST(sum(l.line_total) AS DECIMAL(18,2)) AS line_revenue
+    FROM cur_lines l
+    JOIN cur_orders o ON o.id = l.order_id AND o.status = 'paid'
+    JOIN catalog_variants v ON v.id = l.product_variant_id
+    JOIN catalog_products p ON p.id = v.product_id
+    WHERE p.category_id IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT a.category_id, c.name AS category_name, a.month, a.units, a.line_revenue
+FROM a LEFT JOIN categories c ON c.id = a.category_id
+"""
+
 SALESPERSON_PERFORMANCE_SQL = f"""
 WITH {CURRENT_ORDERS_CTE},
 a AS (SELECT salesperson_id, count(*) AS n, sum(total) AS s FROM cur_orders
