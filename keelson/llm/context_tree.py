@@ -11,10 +11,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ DEPTH = 5
 COMMON_GRAMS, COMMON_WORDS = 1 << 20, 1 << 19
 SLOTS = 22
 HASHES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
+FREE = np.uint64(1 << 63)
 # No UTF-8 text holds this byte: it stands before the first and after the last byte of a text.
 EDGE = b"\xff"
 PADDING = 7
@@ -222,12 +223,12 @@ def common(counts: DataFrame, most: int) -> pd.DataFrame:
 
 def slot_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash table in two arrays; keys that find all their slots taken are left out."""
-    table, held = np.full(1 << SLOTS, 1 << 63, np.uint64), np.zeros(1 << SLOTS, np.float32)
+    table, held = np.full(1 << SLOTS, FREE, np.uint64), np.zeros(1 << SLOTS, np.float32)
     for factor in HASHES:
         slot = (keys * factor >> np.uint64(64 - SLOTS)).astype(np.int64)
         first = np.zeros(len(keys), bool)
         first[np.unique(slot, return_index=True)[1]] = True
-        first &= table[slot] == 1 << 63
+        first &= (table[slot] == FREE) & (keys != FREE)
         table[slot[first]], held[slot[first]] = keys[first], values[first]
         keys, values = keys[~first], values[~first]
     return table, held
@@ -271,12 +272,14 @@ def score_documents(docs: DataFrame, depth: int = DEPTH, common_grams: int = COM
     per_token = math.log10(total + 0.1 * (distinct + 1))
     often = common(gram_table, common_grams).sort_values("n", ascending=False)
     slots = spark.sparkContext.broadcast(slot_table(often["gram"].to_numpy(np.uint64), often["score"].to_numpy()))
-    known = common(word_table, common_words)
-    words = spark.sparkContext.broadcast(dict(zip(map(bytes, known["word"]), np.log10(known["n"] + 0.1).tolist())))
+    known = common(word_table.select(F.xxhash64("word").alias("hash"), "n"), common_words).sort_values("n", ascending=False)
+    words = spark.sparkContext.broadcast(slot_table(known["hash"].to_numpy().view(np.uint64), np.log10(known["n"].to_numpy() + 0.1)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        value = words.value.get
+        values: dict[bytes, float] = {}
         for batch in batches:
+            if len(values) > HELD_COUNTS // 4:
+                values.clear()
             texts = [t.encode().lower() if isinstance(t, str) else b"" for t in batch["text"]]
             rows = []
             for a, b in chunks(texts):
@@ -286,7 +289,12 @@ def score_documents(docs: DataFrame, depth: int = DEPTH, common_grams: int = COM
                 rare = np.split(code[missing].astype(np.int64), np.searchsorted(missing, starts[1:]))
                 for text, sum_, rare_grams in zip(texts[a:b], sums.tolist(), rare):
                     tokens = [*text.split(), b""]
-                    found = np.fromiter(map(value, tokens, repeat(math.nan)), float, len(tokens))
+                    if new := list(set(tokens).difference(values)):
+                        hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in new], np.uint64)
+                        logs, absent = find(hashes, *words.value)
+                        logs[absent] = math.nan
+                        values.update(zip(new, logs.tolist()))
+                    found = np.fromiter(map(values.__getitem__, tokens), float, len(tokens))
                     unknown = np.flatnonzero(np.isnan(found))
                     rows.append((len(text) + 1, len(tokens), len(tokens) - len(unknown), float(np.nansum(found)), sum_,
                                  [tokens[i] for i in unknown], rare_grams))
