@@ -24,7 +24,6 @@ from keelson.llm.toxicity import is_held_out
 DEPTH = 5
 # Entries of the look-up tables that every task holds; all others are joined.
 COMMON_GRAMS, COMMON_WORDS = 1 << 20, 1 << 19
-SLOTS = 22
 HASHES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 FREE = np.uint64(1 << 63)
 # No UTF-8 text holds this byte: it stands before the first and after the last byte of a text.
@@ -222,10 +221,12 @@ def common(counts: DataFrame, most: int) -> pd.DataFrame:
 
 
 def slot_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash table in two arrays; keys that find all their slots taken are left out."""
-    table, held = np.full(1 << SLOTS, FREE, np.uint64), np.zeros(1 << SLOTS, np.float32)
+    """A hash table in two arrays, at most half full; keys that find all their slots taken are left out."""
+    bits = max(1, 2 * len(keys)).bit_length()
+    bits -= 1 << (bits - 1) == 2 * len(keys)
+    table, held = np.full(1 << bits, FREE, np.uint64), np.zeros(1 << bits, np.float32)
     for factor in HASHES:
-        slot = (keys * factor >> np.uint64(64 - SLOTS)).astype(np.int64)
+        slot = (keys * factor >> np.uint64(64 - bits)).astype(np.int64)
         first = np.zeros(len(keys), bool)
         first[np.unique(slot, return_index=True)[1]] = True
         first &= (table[slot] == FREE) & (keys != FREE)
@@ -236,10 +237,10 @@ def slot_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def find(keys: np.ndarray, table: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Values of the keys, 0 where a key is missing; and the positions of the missing."""
-    out, left = np.zeros(len(keys)), None
+    out, left, unused = np.zeros(len(keys)), None, np.uint64(65 - len(table).bit_length())
     for factor in HASHES:
         sought = keys if left is None else keys[left]
-        slot = (sought * factor >> np.uint64(64 - SLOTS)).astype(np.int64)
+        slot = (sought * factor >> unused).astype(np.int64)
         hit = table[slot] == sought
         if left is None:
             out = np.where(hit, held[slot], 0.0)
@@ -306,6 +307,8 @@ def score_documents(docs: DataFrame, depth: int = DEPTH, common_grams: int = COM
     scored = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text").mapInPandas(
         score, "doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, base double, score double, "
                "words array<binary>, grams array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
+    slots.destroy()
+    words.destroy()
     from_grams = (scored.select("row", F.explode("grams").alias("gram")).join(gram_table, "gram")
                   .select("row", "score", F.lit(0.0).alias("base"), F.lit(0).alias("seen")))
     from_words = (scored.select("row", F.explode("words").alias("word")).join(word_table, "word", "left")
