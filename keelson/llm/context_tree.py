@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import read_table, stored
+from keelson.llm.tables import on_driver, read_table, stored
 from keelson.llm.toxicity import is_held_out
 
 DEPTH = 5
@@ -193,7 +193,7 @@ def gram_scores(counts: DataFrame, depth: int) -> DataFrame:
             nodes, zeros, ones, weighted, _ = climb(nodes, zeros, ones, kt_log_probability(zeros, ones), steps)
             yield pd.DataFrame({"node": nodes, "zeros": zeros, "ones": ones, "weighted": weighted})
 
-    roots = dealt.mapInPandas(subtree_roots, "node long, zeros double, ones double, weighted double").toPandas()
+    roots = on_driver(dealt.mapInPandas(subtree_roots, "node long, zeros double, ones double, weighted double"))
     top = [roots[c].to_numpy() for c in roots]
     latest = np.unique((top[0] >> 16 << 8) | (top[0] & 255))
     empty_context, *_, path_to_empty = climb(*top, 2)
@@ -215,9 +215,9 @@ def gram_scores(counts: DataFrame, depth: int) -> DataFrame:
 
 def common(counts: DataFrame, most: int) -> pd.DataFrame:
     """The rows with the highest counts ``n``: at most ``most``, and all or none of those with equal counts."""
-    sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    sizes = on_driver(counts.groupBy("n").count()).sort_values("n", ascending=False)
     within = sizes["n"][sizes["count"].cumsum() <= most]
-    return counts.where(F.col("n") >= (int(within.min()) if len(within) else 1 << 62)).toPandas()
+    return on_driver(counts.where(F.col("n") >= (int(within.min()) if len(within) else 1 << 62)))
 
 
 def slot_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import read_table, stored
+from keelson.llm.tables import on_driver, read_table, stored
 from keelson.llm.words import WordTable
 
 WINDOW_WORDS = 8
@@ -124,7 +124,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int
                    .dropDuplicates(["item_id", "item_position", "window"]), "benchmark-windows")
     # One bit per leading bits of a window's hash: at most 2 ** FILTER_BITS numbers reach the driver.
     keep = np.zeros(1 << FILTER_BITS, bool)
-    slots = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("slot")).distinct().toPandas()["slot"]
+    slots = on_driver(items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("slot")).distinct())["slot"]
     keep[slots.to_numpy(np.int64)] = True
 
     found = windows(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), size, keep)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.session import new_work_dir
@@ -20,3 +21,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def on_driver(bounded: DataFrame) -> pd.DataFrame:
+    """A table of bounded size as pandas, always through Arrow: row objects would take many times the memory."""
+    return bounded.toArrow().to_pandas()

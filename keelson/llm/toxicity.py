@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import read_table
+from keelson.llm.tables import on_driver, read_table
 from keelson.llm.words import WordTable
 
 # The classifier is fitted on at most this many labelled documents of each class.
@@ -103,9 +103,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: dict[int, int] |
     """
     drawn = [labels.where((F.col("toxic") == label) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in (sample or SAMPLE_PER_CLASS).items()]
-    texts = (docs.where("text IS NOT NULL").select("doc_id", "text")
-             .join(F.broadcast(reduce(DataFrame.unionByName, drawn)), "doc_id").select("text", "toxic").toPandas()
-             .sort_values(["toxic", "text"]))
+    texts = on_driver(docs.where("text IS NOT NULL").select("doc_id", "text")
+                      .join(F.broadcast(reduce(DataFrame.unionByName, drawn)), "doc_id").select("text", "toxic"))
+    texts = texts.sort_values(["toxic", "text"])
     return fit_sentence_weights(texts["text"].tolist(), texts["toxic"].astype(int).tolist())
 
 
