@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -18,14 +20,18 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     ``orderBy``; each task tags its rows with their local index, a tiny
     per-partition count table (one row per shuffle partition, a size fixed by
     configuration rather than by the data) yields every partition's offset, and
-    a broadcast join adds it back.  ``order`` should end with a unique key so
-    that positions are reproducible.
+    a broadcast join adds it back.  The tagged rows are stored once under
+    ``spark.checkpoint.dir``: a second sort would draw other range limits, and
+    its partitions would not match the counts.  ``order`` should end with a
+    unique key so that positions are reproducible.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint()
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

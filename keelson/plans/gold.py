@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.calendar import date_key
 from keelson.functions import calendar
-from keelson.operators.joins import assert_unique, orphan_count, symmetric_difference
+from keelson.operators.joins import CardinalityError, assert_unique, orphan_count, symmetric_difference
 from keelson.operators.versions import current_orders, unique_lines
 from keelson.plans import customers, recommend
 from keelson.sources.tables import (
@@ -68,7 +68,13 @@ def _rename_id(df: DataFrame, new: str, drop_audit: bool = True) -> DataFrame:
 
 
 def dim_customer(shoppers: DataFrame) -> DataFrame:
-    """One row per shopper; attributes copied unchanged, audit columns dropped."""
+    """One row per shopper; attributes copied unchanged, audit columns dropped.
+
+    The build is rejected if an id is null or repeated.
+    """
+    if not shoppers.where(F.col("id").isNull()).isEmpty():
+        raise CardinalityError("dim_customer: null customer_id")
+    assert_unique(shoppers, ["id"], "dim_customer")
     return _rename_id(shoppers, "customer_id")
 
 
@@ -382,7 +388,7 @@ def result_checks(tables: Mapping[str, DataFrame], expectations: Mapping[str, ob
         want = list(expectations["similarities"])
         exp = rec.sparkSession.createDataFrame(list(enumerate(want, start=1)), "rank int, expected double")
         checks.append(rec.join(exp, "rank", "full")
-                      .select(F.coalesce(F.bool_and(F.abs(F.col("similarity") - F.col("expected")) <= 1e-6),
+                      .select(F.coalesce(F.bool_and(F.coalesce(F.abs(F.col("similarity") - F.col("expected")) <= 1e-6, F.lit(False))),
                                          F.lit(True)).alias("ok"))
                       .select(F.lit("similarities_within_1e-6").alias("check"), "ok"))
     out = checks[0]

@@ -79,6 +79,15 @@ def first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str | No
         stream.close()
 
 
+def path_array(spark: SparkSession, paths: list[str]):
+    """The paths as a Java array of Hadoop paths."""
+    kind = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    array = spark.sparkContext._gateway.new_array(kind, len(paths))
+    for i, path in enumerate(paths):
+        array[i] = kind(path)
+    return array
+
+
 def concatenate(spark: SparkSession, parts: list[str], target: str, header: str | None = None,
                 consume_parts: bool = False) -> None:
     """Write ``header`` (if any) and then the bytes of ``parts``, in order, into ``target``.
@@ -94,10 +103,7 @@ def concatenate(spark: SparkSession, parts: list[str], target: str, header: str
         out = fs.create(t, True)
         out.write(bytearray(((header + "\n") if header is not None else "").encode("utf-8")))
         out.close()
-        paths = jvm.java.util.ArrayList()
-        for part in parts:
-            paths.add(jvm.org.apache.hadoop.fs.Path(part))
-        fs.concat(t, paths.toArray(jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, 0)))
+        fs.concat(t, path_array(spark, parts))
         return
     out = fs.create(t, True)
     try:

@@ -34,7 +34,7 @@ _BOOL, _TS, _ZERO_TEXT, _INT, _BIG, _NUMINT, _NUM, _TEXT = (1 << i for i in rang
 _ISO = (r"^\d{4}-\d{2}-\d{2}"
         r"([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$")
 _INTEGER = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?(\d+\.\d*|\.\d+|\d+)([eE][+-]?\d+)?$"
+_DECIMAL = r"^[+-]?(\d+\.\d*|\.\d+|\d+)$"
 
 
 def _strip(c: Column) -> Column:
@@ -46,7 +46,6 @@ def cell_flag(raw: Column) -> Column:
     s = _strip(raw)
     lower = F.lower(s)
     valid_date = F.try_to_timestamp(F.substring(s, 1, 10), F.lit("yyyy-MM-dd")).isNotNull()
-    digits = F.regexp_replace(s, r"^[+-]", "")
     return (
         F.when(raw.isNull() | (s == ""), F.lit(0))
         .when(lower.isin("true", "false"), F.lit(_BOOL))
@@ -54,7 +53,7 @@ def cell_flag(raw: Column) -> Column:
         .when(s.startswith("0") & (F.length(s) > 1) & ~s.contains("."), F.lit(_ZERO_TEXT))
         .when(s.rlike(_INTEGER) & s.try_cast("int").isNotNull(), F.lit(_INT))
         .when(s.rlike(_INTEGER) & s.try_cast("bigint").isNotNull(), F.lit(_BIG))
-        .when(s.rlike(_INTEGER) & (F.length(digits) <= 38), F.lit(_NUMINT))
+        .when(s.rlike(_INTEGER), F.lit(_NUMINT))
         .when(s.rlike(_DECIMAL) & ~s.rlike(_INTEGER) & s.try_cast("double").isNotNull(), F.lit(_NUM))
         .otherwise(F.lit(_TEXT))
     )

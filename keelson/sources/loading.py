@@ -13,6 +13,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,7 +186,7 @@ def resume_load(spark: SparkSession, path: str, warehouse: str, table: str) -> t
     prefix = rows.filter(F.col("ordinal") <= n).select(*cols)
     if not symmetric_difference(prefix, target).limit(1).isEmpty():
         raise LoadError(f"table {table} does not hold the first {n} rows of {path}")
-    rest = rows.filter(F.col("ordinal") > n).select(*cols)
+    rest = rows.filter(F.col("ordinal") > n).orderBy("ordinal").select(*cols)
     if total > n:
         rest.write.mode("append").parquet(f"{warehouse}/{table}")
     return total, total - n
@@ -217,7 +219,7 @@ def load_directory(spark: SparkSession, folder: str, warehouse: str, schema_path
                 in_file, added = resume_load(spark, path, warehouse, table)
                 status = "appended" if added else "unchanged"
             report.append((table, status, in_file, added, spark.read.parquet(f"{warehouse}/{table}").count()))
-        except (LoadError, FileNotFoundError) as err:
+        except (LoadError, FileNotFoundError, PySparkException, Py4JJavaError) as err:
             rows_now = spark.read.parquet(f"{warehouse}/{table}").count() if table_exists(spark, warehouse, table) else None
             report.append((table, "failed", None, 0, rows_now))
             log.warning("load of %s stopped: %s", table, err)
