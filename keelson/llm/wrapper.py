@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -179,17 +180,17 @@ def read_skeleton(text: str) -> tuple[tuple[int, str], ...]:
     return tuple((parent, label) for parent, label in json.loads(text))
 
 
-def piece_key(slot: int, text: str) -> int:
-    """Identifies a text in a slot of the host's reference page."""
-    return xxhash.xxh64_intdigest(f"{slot} {text}".encode(errors="replace")) >> 1
-
-
 def keyed_pieces(page: Page, reference: str | None) -> Iterator[tuple[int, str, int | None]]:
-    """Pieces with their keys; None for those that the reference has no slot for."""
+    """Pieces with the key of their block: its text and its slot on the host's reference page.
+
+    None stands for blocks without text and those that the reference has no slot for.
+    """
     match = aligned(page.skeleton, read_skeleton(reference)) if reference else {}
-    for slot, text in page.pieces:
-        short = " ".join(text.split())
-        yield slot, text, piece_key(match[slot], short) if short and slot in match else None
+    for parts, block in groupby(page.pieces, lambda piece: piece[0] < 0):
+        pieces, key = list(block), None
+        if not parts and pieces[0][0] in match and (text := " ".join("".join([t for _, t in pieces]).split())):
+            key = xxhash.xxh64_intdigest(f"{match[pieces[0][0]]} {text}".encode(errors="replace")) >> 1
+        yield from ((slot, text, key) for slot, text in pieces)
 
 
 def main_text(page: Page, reference: str | None, template: set[int]) -> str:
