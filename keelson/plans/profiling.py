@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from keelson.functions.money import MONEY, money_average, percent_half_up
 from keelson.functions.quantiles import approx_quantiles, exact_quantiles
 from keelson.operators.ranking import extremes
-from keelson.operators.versions import current_orders
-from keelson.sources.tables import ORDER_LINES, RAW_COLUMNS, RAW_TABLES, SHOP_ORDERS, Sources, read_table
+from keelson.operators.versions import current_orders, unique_lines
+from keelson.plans.customers import CURRENT_ORDERS_CTE
+from keelson.session import checkpoint_root
+from keelson.sources.tables import ORDER_LINES, RAW_COLUMNS, RAW_TABLES, SHOP_ORDERS, SHOPPERS, Sources, read_table
 
 IQR_K = 1.5
 MONEY_TOLERANCE = "0.01"
@@ -109,14 +111,20 @@ def _distinct_with_null(col: str):
 
 
 def duplicate_profile(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
-    """Per table: rows, repeated keys and repeated whole rows (occurrences after the first)."""
+    """Per table: rows, repeated keys and repeated whole rows (occurrences after the first).
+
+    Rows are grouped whole once, with their copies counted before the shuffle;
+    the keys are then counted from those groups.
+    """
     parts = []
     for name, df in tables.items():
-        agg = df.agg(F.count(F.lit(1)).alias("row_count"), _distinct_with_null(key).alias("_keys"),
-                     F.count_distinct(F.struct(*df.columns)).alias("_rows"))
-        parts.append(agg.select(F.lit(name).alias("table_name"), F.col("row_count").cast("long"),
-                                (F.col("row_count") - F.col("_keys")).cast("long").alias("duplicate_keys"),
-                                (F.col("row_count") - F.col("_rows")).cast("long").alias("duplicate_rows")))
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        keys = rows.groupBy(key).agg(F.sum("_copies").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+        total = F.coalesce(F.sum("_n"), F.lit(0))
+        parts.append(keys.agg(
+            total.alias("row_count"), (total - F.count(F.lit(1))).alias("duplicate_keys"),
+            (total - F.coalesce(F.sum("_rows"), F.lit(0))).alias("duplicate_rows"),
+        ).select(F.lit(name).alias("table_name"), "row_count", "duplicate_keys", "duplicate_rows"))
     return _union(parts)
 
 
@@ -220,6 +228,37 @@ def orders_eda_report(orders: DataFrame, tol: str = MONEY_TOLERANCE, k: float =
         F.col("negative_cells").cast("long"), F.col("updated_before_created").cast("long"))
 
 
+def suspicious_orders(shop_orders: DataFrame, order_lines: DataFrame, shoppers: DataFrame,
+                      tol: str = MONEY_TOLERANCE, k: float = IQR_K) -> DataFrame:
+    """One row per current order and consistency rule that it breaks; nothing is removed or corrected.
+
+    The current orders are stored once in the shared checkpoint folder, since
+    the quartiles of their totals need several passes.  A comparison with a
+    missing value breaks no rule.
+    """
+    checkpoint_root(shop_orders.sparkSession)
+    orders = current_orders(shop_orders, ["customer_id", "status", "subtotal", "discount_amount", "total",
+                                          "created_at"]).checkpoint()
+    fences = iqr_fences(orders, "total", k)
+    sums = (unique_lines(order_lines.select("id", "order_id", "line_total"))
+            .groupBy("order_id").agg(F.sum("line_total").alias("_lines")))
+    known = shoppers.select(F.col("id").alias("customer_id"), F.lit(True).alias("_known"))
+    joined = orders.join(sums, orders["id"] == sums["order_id"], "left").drop("order_id").join(known, "customer_id", "left")
+    tolerance, zero = F.lit(tol).cast(MONEY), F.lit(0)
+    subtotal, discount, total = F.col("subtotal"), F.col("discount_amount"), F.col("total")
+    rules = {
+        "money_mismatch": F.abs(subtotal - discount - total) > tolerance,
+        "discount_above_subtotal": discount > subtotal,
+        "negative_amount": (subtotal < zero) | (discount < zero) | (total < zero),
+        "updated_before_created": F.col("updated_at") < F.col("created_at"),
+        "lines_mismatch": F.abs(subtotal - F.coalesce(F.col("_lines"), zero)) > tolerance,
+        "unknown_customer": F.col("_known").isNull(),
+        "total_outlier": _outside("total", fences),
+    }
+    broken = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
+    return joined.select(F.col("id").alias("order_id"), F.explode(broken).alias("rule"), "status", "total")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -281,6 +320,11 @@ def orders_without_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return orders_without_lines(_orders(spark, root), read_table(spark, root, ORDER_LINES))
 
 
+def suspicious_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return suspicious_orders(_orders(spark, root), read_table(spark, root, ORDER_LINES),
+                             read_table(spark, root, SHOPPERS))
+
+
 def orders_eda_report_job(spark: SparkSession, root: str) -> DataFrame:
     return orders_eda_report(_orders(spark, root))
 
@@ -415,3 +459,20 @@ SELECT a.n::BIGINT AS row_count, 13 AS column_count, a.min_created_date, a.max_c
        a.neg::BIGINT AS negative_cells, a.ubc::BIGINT AS updated_before_created
 FROM a, f, o, k, r
 """
+
+SUSPICIOUS_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, q AS (
+    SELECT quantile_cont(CAST(total AS DOUBLE), 0.25) AS p25, quantile_cont(CAST(total AS DOUBLE), 0.75) AS p75
+    FROM cur_orders
+), sums AS (SELECT order_id, sum(line_total) AS lines FROM cur_lines GROUP BY 1),
+o AS (SELECT c.*, coalesce(s.lines, 0) AS lines FROM cur_orders c LEFT JOIN sums s ON s.order_id = c.id)
+SELECT id AS order_id, 'money_mismatch' AS rule, status, total FROM o WHERE abs(subtotal - discount_amount - total) > 0.01
+UNION ALL SELECT id, 'discount_above_subtotal', status, total FROM o WHERE discount_amount > subtotal
+UNION ALL SELECT id, 'negative_amount', status, total FROM o WHERE subtotal < 0 OR discount_amount < 0 OR total < 0
+UNION ALL SELECT id, 'updated_before_created', status, total FROM o WHERE updated_at < created_at
+UNION ALL SELECT id, 'lines_mismatch', status, total FROM o WHERE abs(subtotal - lines) > 0.01
+UNION ALL SELECT id, 'unknown_customer', status, total FROM o
+WHERE customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.id = customer_id)
+UNION ALL SELECT id, 'total_outlier', status, total FROM o, q
+WHERE CAST(total AS DOUBLE) < p25 - 1.5 * (p75 - p25) OR CAST(total AS DOUBLE) > p75 + 1.5 * (p75 - p25)
+"""

@@ -20,10 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.ranking import top_k, top_k_per_group
+from keelson.operators.ranking import global_positions, top_k, top_k_per_group
 from keelson.operators.versions import current_orders, unique_lines
 from keelson.plans.customers import CURRENT_ORDERS_CTE as _CUR
 from keelson.plans.forecast import resolve_product_id
+from keelson.session import checkpoint_root
 from keelson.sources.tables import CATALOG_PRODUCTS, CATALOG_VARIANTS, ORDER_LINES, SHOP_ORDERS, read_table
 
 PAID = ("paid",)
@@ -114,20 +115,22 @@ def similarity_to(inter: DataFrame, target_product_id: int) -> DataFrame:
     """Similarity of one product to every purchased product, zeros included.
 
     The plan stays lazy: the target's buyer count is an uncorrelated scalar
-    subquery, and a target without interactions makes the query fail when it
-    runs (``raise_error``), so nothing is computed twice or brought to the
-    driver while the plan is built.
+    subquery.  A target without interactions makes the query fail when it
+    runs, also when there are no interactions at all: ``check`` never adds a
+    row, it only raises.
     """
     target_buyers = inter.filter(F.col("product_id") == target_product_id).select("customer_id")
-    n_target = target_buyers.agg(F.count(F.lit(1))).scalar()
-    checked = F.when(n_target > 0, n_target).otherwise(
-        F.raise_error(F.lit(f"product {target_product_id} has no interactions")).cast("long"))
+    counted = target_buyers.agg(F.count(F.lit(1)).alias("_n"))
+    missing = F.raise_error(F.lit(f"product {target_product_id} has no interactions")).cast("boolean")
+    check = counted.filter(F.when(F.col("_n") > 0, F.lit(False)).otherwise(missing)).select(
+        F.col("_n").alias("product_id"), F.col("_n").alias("co_buyers"), F.lit(0.0).alias("similarity"))
     co = (inter.join(target_buyers, "customer_id", "left_semi")
           .groupBy("product_id").agg(F.count(F.lit(1)).alias("_co")))
+    shared = F.coalesce(F.col("_co"), F.lit(0)).cast("long")
     return (buyer_counts(inter).join(co, "product_id", "left")
-            .select("product_id", F.coalesce(F.col("_co"), F.lit(0)).cast("long").alias("co_buyers"),
-                    (F.coalesce(F.col("_co"), F.lit(0))
-                     / F.sqrt((F.col("buyers") * checked).cast("double"))).alias("similarity")))
+            .select("product_id", shared.alias("co_buyers"),
+                    F.try_divide(shared, F.sqrt((F.col("buyers") * counted.scalar()).cast("double"))).alias("similarity"))
+            .unionByName(check))
 
 
 def recommend_for(inter: DataFrame, products: DataFrame, target_product_id: int, k: int = K) -> DataFrame:
@@ -178,6 +181,39 @@ def recommendations_all(inter: DataFrame, k: int = K, chunk: int = BASKET_CHUNK)
                          F.col("product_b").alias("recommended_product_id"), "similarity")
 
 
+def customer_recommendations(inter: DataFrame, products: DataFrame, k: int = K) -> DataFrame:
+    """For every customer, the ``k`` products not yet bought most similar to those bought.
+
+    A product's score is the sum of its similarities to the customer's products,
+    rounded to nine decimals; equal scores rank by product id.  Products
+    sharing no buyer with the basket score 0 and only fill up short lists: a
+    customer with ``b`` products bought and ``m`` found takes them from the
+    ``b + m + k`` lowest product ids, which always hold enough of them.
+    """
+    checkpoint_root(inter.sparkSession)
+    inter = inter.checkpoint()
+    pair = ["customer_id", "product_id"]
+    sims = item_similarity(inter).filter(F.col("product_a") != F.col("product_b"))
+    scores = (inter.withColumnRenamed("product_id", "product_a").join(sims, "product_a")
+              .groupBy("customer_id", F.col("product_b").alias("product_id"))
+              .agg(F.round(F.sum("similarity"), 9).alias("score")))
+    best_first = [F.col("score").desc(), F.col("product_id").asc()]
+    found = top_k_per_group(scores.filter(F.col("score") > 0).join(inter, pair, "left_anti"),
+                            ["customer_id"], best_first, k).drop("rank").checkpoint()
+    short = (inter.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
+             .join(found.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_found")), "customer_id", "left")
+             .fillna(0, ["_found"]).filter(F.col("_found") < k))
+    catalogue = global_positions(inter.select("product_id").distinct(), [F.col("product_id")], "_position")
+    fill = (short.select("customer_id", F.explode(F.sequence(
+                F.lit(1), (F.col("_bought") + F.col("_found") + k).cast("int"))).alias("_position"))
+            .join(catalogue, "_position").select(*pair)
+            .join(inter, pair, "left_anti").join(found, pair, "left_anti").withColumn("score", F.lit(0.0)))
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("recommended_product_name"))
+    return (top_k_per_group(found.unionByName(fill), ["customer_id"], best_first, k).join(names, "product_id")
+            .select("customer_id", "rank", F.col("product_id").alias("recommended_product_id"),
+                    "recommended_product_name", "score"))
+
+
 def interaction_matrix(inter: DataFrame, product_ids: Sequence[int]) -> DataFrame:
     """Wide customer x product 0/1 matrix for a caller-bounded list of products.
 
@@ -220,6 +256,11 @@ def best_match_product_job(spark: SparkSession, root: str) -> DataFrame:
             .select("recommended_product_id", "recommended_product_name", "similarity"))
 
 
+def customer_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return customer_recommendations(interactions(*t), t[3])
+
+
 def recommendations_all_products_job(spark: SparkSession, root: str) -> DataFrame:
     return recommendations_all(interactions(*_tables(spark, root)))
 
@@ -329,3 +370,21 @@ SELECT CAST(r.rnk AS INTEGER) AS rank, r.product_id AS recommended_product_id,
        c.name AS recommended_product_name, r.similarity
 FROM r LEFT JOIN catalog_products c ON c.id = r.product_id
 """
+
+CUSTOMER_RECOMMENDATIONS_SQL = f"""
+WITH {_CUR}, {_interactions_cte("'paid'")}, n AS (SELECT product_id, count(*) AS buyers FROM inter GROUP BY 1),
+co AS (SELECT a.product_id AS a, b.product_id AS b, count(*) AS shared
+       FROM inter a JOIN inter b ON a.customer_id = b.customer_id GROUP BY 1, 2),
+sims AS (SELECT a, b, shared / sqrt(CAST(na.buyers * nb.buyers AS DOUBLE)) AS similarity
+         FROM co JOIN n na ON na.product_id = a JOIN n nb ON nb.product_id = b),
+scores AS (SELECT i.customer_id, s.b AS product_id, round(sum(s.similarity), 9) AS score
+           FROM inter i JOIN sims s ON s.a = i.product_id GROUP BY 1, 2),
+open AS (SELECT c.customer_id, n.product_id FROM (SELECT DISTINCT customer_id FROM inter) c, n
+         EXCEPT SELECT customer_id, product_id FROM inter),
+ranked AS (SELECT customer_id, product_id, coalesce(score, 0) AS score,
+                  row_number() OVER (PARTITION BY customer_id ORDER BY coalesce(score, 0) DESC, product_id) AS rank
+           FROM open LEFT JOIN scores USING (customer_id, product_id))
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id AS recommended_product_id,
+       p.name AS recommended_product_name, score
+FROM ranked JOIN catalog_products p ON p.id = product_id WHERE rank <= 5
+"""
