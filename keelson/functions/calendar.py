@@ -21,6 +21,9 @@ DAY_NAMES_LOWER = ("segunda-feira", "terça-feira", "quarta-feira", "quinta-feir
 MONTH_NAMES = ("Janeiro", "Fevereiro", "Março", "Abril", "Maio", "Junho", "Julho", "Agosto",
                "Setembro", "Outubro", "Novembro", "Dezembro")
 
+# First and last day of the star schema's calendar.
+DIM_DATE_START, DIM_DATE_END = "2020-01-01", "2027-12-31"
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -103,7 +106,7 @@ def calendar_dimension(spark: SparkSession, start: str = "2019-01-01", end: str
     )
 
 
-def dim_date(spark: SparkSession, start: str = "2020-01-01", end: str = "2027-12-31") -> DataFrame:
+def dim_date(spark: SparkSession, start: str = DIM_DATE_START, end: str = DIM_DATE_END) -> DataFrame:
     """Gold calendar: lower-case day names, text ``year_month``, ``trimestre`` label."""
     d = F.col("date")
     wd = iso_weekday(d)

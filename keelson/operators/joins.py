@@ -60,6 +60,12 @@ def symmetric_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.exceptAll(b).unionByName(b.exceptAll(a))
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two inputs hold the same rows equally often; nulls equal, order ignored (one grouping)."""
+    signed = a.withColumn("_sign", F.lit(1)).unionByName(b.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(*a.columns).agg(F.sum("_sign").alias("_sum")).filter(F.col("_sum") != 0).isEmpty()
+
+
 def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: str, required: bool) -> DataFrame:
     """One row: child rows whose ``column`` matches no parent key.
 

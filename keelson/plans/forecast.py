@@ -9,6 +9,7 @@ and the predictions are exploded into rows.  No Python runs per row or group.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ WINDOW = 3
 HORIZON = 3
 DEFAULT_PRODUCT_NAME = "Sacola Retornável Marujo"
 
+log = logging.getLogger(__name__)
+
 
 def sales_lines(shop_orders: DataFrame, order_lines: DataFrame, variants: DataFrame,
                 products: DataFrame) -> DataFrame:
@@ -203,7 +206,11 @@ def forecast_summary_all_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    return product_demand_forecast(*_tables(spark, root))
+    """The three forecast months; their error and totals are reported in the log."""
+    errors = product_demand_forecast(*_tables(spark, root))
+    months = spark.createDataFrame(errors.collect(), errors.schema)  # one row per forecast month
+    log.info("forecast of %s: %s", DEFAULT_PRODUCT_NAME, forecast_summary(months, ()).first().asDict())
+    return months
 
 
 def product_name_resolution_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from keelson.functions.calendar import date_key
 from keelson.functions import calendar
-from keelson.operators.joins import CardinalityError, assert_unique, orphan_count, symmetric_difference
+from keelson.operators.joins import (
+    CardinalityError, assert_unique, join_with_indicator, orphan_count, symmetric_difference, validated_join,
+)
 from keelson.operators.versions import current_orders, unique_lines
 from keelson.plans import customers, recommend
+from keelson.plans.forecast import resolve_product_id
 from keelson.sources.tables import (
     BRANDS, CATALOG_PRODUCTS, CATALOG_VARIANTS, CATEGORIES, EMPLOYEES, ORDER_LINES, ORDER_RETURNS,
     RETURN_LINES, SHOP_ORDERS, SHOPPERS, STORE_LOCATIONS, Sources, read_table,
@@ -62,6 +65,10 @@ FOREIGN_KEYS = (
 AUDIT = ("created_at", "updated_at")
 
 
+class UnknownKeyError(ValueError):
+    """A reference to a row that does not exist."""
+
+
 def _rename_id(df: DataFrame, new: str, drop_audit: bool = True) -> DataFrame:
     out = df.withColumnRenamed("id", new)
     return out.drop(*AUDIT) if drop_audit else out
@@ -82,8 +89,15 @@ def dim_location(store_locations: DataFrame) -> DataFrame:
     return _rename_id(store_locations, "location_id")
 
 
-def dim_employee(employees: DataFrame) -> DataFrame:
-    """One row per employee, former staff included; hire and termination as dates."""
+def dim_employee(employees: DataFrame, store_locations: DataFrame | None = None) -> DataFrame:
+    """One row per employee, former staff included; hire and termination as dates.
+
+    With ``store_locations`` the build is rejected if a primary location is unknown.
+    """
+    if store_locations is not None:
+        unknown = orphan_count(employees, "primary_location_id", store_locations, "id", required=False).first()[0]
+        if unknown:
+            raise UnknownKeyError(f"dim_employee: {unknown} employees of unknown locations")
     out = _rename_id(employees, "employee_id")
     return out.withColumn("hire_date", F.to_date("hire_date")).withColumn(
         "termination_date", F.to_date("termination_date"))
@@ -98,10 +112,6 @@ def dim_product(variants: DataFrame, products: DataFrame, categories: DataFrame,
     when products, categories or brands repeat an id, which would fan out
     variants.
     """
-    if check_keys:
-        assert_unique(products, ["id"], "catalog_products")
-        assert_unique(categories, ["id"], "categories")
-        assert_unique(brands, ["id"], "brands")
     v = variants.select(
         F.col("id").alias("product_variant_id"), "product_id", "sku", "barcode_ean", "sale_price",
         "cost_price", "weight_kg", "icms_rate", "ipi_rate", F.col("is_active").alias("is_active_variant"))
@@ -113,7 +123,9 @@ def dim_product(variants: DataFrame, products: DataFrame, categories: DataFrame,
         "parent_category_id", F.col("is_active").alias("is_active_category"))
     b = brands.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name"), "country",
                       F.col("is_active").alias("is_active_brand"))
-    out = v.join(p, "product_id", "left").join(c, "category_id", "left").join(b, "brand_id", "left")
+    out = v
+    for key, lookup in (("product_id", p), ("category_id", c), ("brand_id", b)):
+        out = validated_join(out, lookup, key, label="dim_product") if check_keys else out.join(lookup, key, "left")
     return out.select(
         "product_variant_id", "product_id", "sku", "barcode_ean", "sale_price", "cost_price", "weight_kg",
         "icms_rate", "ipi_rate", "is_active_variant", "product_name", "description", "brand_id",
@@ -124,17 +136,13 @@ def dim_product(variants: DataFrame, products: DataFrame, categories: DataFrame,
 def dim_product_match_report(variants: DataFrame, products: DataFrame, categories: DataFrame,
                              brands: DataFrame) -> DataFrame:
     """One row: variants lacking a product, a category or a brand match."""
-    v = variants.select(F.col("id").alias("_vid"), "product_id")
-    p = products.select(F.col("id").alias("product_id"), "category_id", "brand_id", F.lit(True).alias("_p"))
-    c = categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_c"))
-    b = brands.select(F.col("id").alias("brand_id"), F.lit(True).alias("_b"))
-    d = v.join(p, "product_id", "left").join(c, "category_id", "left").join(b, "brand_id", "left")
-    return d.agg(
-        F.count(F.lit(1)).alias("variants"),
-        F.count_if(F.col("_p").isNull()).alias("without_product"),
-        F.count_if(F.col("_c").isNull()).alias("without_category"),
-        F.count_if(F.col("_b").isNull()).alias("without_brand"),
-    )
+    d = variants.select("product_id")
+    for lookup, key, kept in ((products, "product_id", ["category_id", "brand_id"]), (categories, "category_id", []),
+                              (brands, "brand_id", [])):
+        d = join_with_indicator(d, lookup.select(F.col("id").alias(key), *kept), key, f"_{key}")
+    return d.agg(F.count(F.lit(1)).alias("variants"), *[
+        F.count_if(F.col(f"_{name}_id") == "left_only").alias(f"without_{name}")
+        for name in ("product", "category", "brand")])
 
 
 def fact_orders(shop_orders: DataFrame) -> DataFrame:
@@ -335,7 +343,8 @@ def result_checks(tables: Mapping[str, DataFrame], expectations: Mapping[str, ob
     meeting the diversity threshold and tickets non-increasing by position;
     loyal categories have non-increasing quantities; recommendations have at
     most five rows, similarities in [0, 1] and non-increasing, and never the
-    reference itself; the calendar is gap-free.  ``expectations`` may give
+    reference itself; the calendar is gap-free
+    from its first to its last day.  ``expectations`` may give
     ``loyal_customer_ids`` (ranked list), ``recommended_product_ids`` and
     ``similarities`` (compared within 1e-6).
     """
@@ -373,6 +382,9 @@ def result_checks(tables: Mapping[str, DataFrame], expectations: Mapping[str, ob
         cal_.withColumn("_gap", F.datediff("date", F.lag("date").over(Window.orderBy("date"))))
         .select(F.coalesce(F.bool_and(F.col("_gap").isNull() | (F.col("_gap") == 1)), F.lit(True)).alias("ok"))
         .select(F.lit("calendar_gap_free").alias("check"), "ok"),
+        cal_.select(((F.min("date") == F.lit(calendar.DIM_DATE_START).cast("date"))
+                     & (F.max("date") == F.lit(calendar.DIM_DATE_END).cast("date"))).alias("ok"))
+        .select(F.lit("calendar_bounds").alias("check"), "ok"),
     ]
     if "loyal_customer_ids" in expectations:
         want = list(expectations["loyal_customer_ids"])
@@ -413,7 +425,7 @@ def dim_location_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_employee_job(spark: SparkSession, root: str) -> DataFrame:
-    return dim_employee(read_table(spark, root, EMPLOYEES))
+    return dim_employee(read_table(spark, root, EMPLOYEES), read_table(spark, root, STORE_LOCATIONS))
 
 
 def fact_orders_job(spark: SparkSession, root: str) -> DataFrame:
@@ -452,7 +464,30 @@ def gold_contract_checks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_result_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    return result_checks(gold_tables(spark, root))
+    return result_checks(gold_tables(spark, root), expected_results(spark, root))
+
+
+def expected_results(spark: SparkSession, root: str) -> dict[str, list]:
+    """Golden values of the result tables, found on another way than the tables themselves.
+
+    Loyal customers come from the ranking of all customers, recommendations
+    from the pairwise similarities.  Products sharing no buyer with the
+    reference have no pair, so a list shorter than five sets no golden value.
+    """
+    s = Sources(spark, root)
+    catalogue = [s.table(t) for t in (SHOP_ORDERS, ORDER_LINES, CATALOG_VARIANTS, CATALOG_PRODUCTS)]
+    ranking = customers.customer_ticket_diversity_ranking(*catalogue, s.table(CATEGORIES))
+    loyal = (ranking.filter(F.col("category_diversity") >= customers.MIN_CATEGORIES)
+             .orderBy("ranking_position").limit(customers.TOP_K).collect())
+    target = resolve_product_id(catalogue[3], recommend.REFERENCE_PRODUCT_NAME)
+    pairs = (recommend.item_similarity(recommend.interactions(*catalogue))
+             .filter((F.col("product_a") == target) & (F.col("product_b") != target))
+             .orderBy(F.col("similarity").desc(), "product_b").limit(recommend.K).collect())
+    expected = {"loyal_customer_ids": [r["customer_id"] for r in loyal]}
+    if len(pairs) == recommend.K:
+        expected |= {"recommended_product_ids": [r["product_b"] for r in pairs],
+                     "similarities": [r["similarity"] for r in pairs]}
+    return expected
 
 
 # ---------------------------------------------------------------- DuckDB statements

@@ -66,7 +66,7 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str | None:
+def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a text file (header), read from the start of the file only."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
@@ -74,7 +74,7 @@ def first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str | No
         jvm = spark.sparkContext._jvm
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"), 65536)
         line = reader.readLine()
-        return None if line is None else str(line)[:limit]
+        return None if line is None else str(line)
     finally:
         stream.close()
 

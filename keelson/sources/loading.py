@@ -18,7 +18,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.joins import symmetric_difference
+from keelson.operators.joins import same_rows
 from keelson.sources import files
 from keelson.sources.csv_io import csv_file_paths, read_header, scan_csv, scan_csv_strings
 from keelson.sources.inference import infer_many, infer_types, schema_ddl
@@ -142,12 +142,13 @@ def _schema_of(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def header_checked_load(spark: SparkSession, path: str, warehouse: str, table: str) -> int:
+def header_checked_load(spark: SparkSession, path: str, warehouse: str, table: str,
+                        multi_line: bool = False) -> int:
     """Load a CSV file into an existing empty table whose columns equal the header exactly.
 
     Rejects an empty file, a missing table, a non-empty table and any header
     differing in a name, letter case or order -- all before writing.  Returns
-    the number of rows loaded.
+    the number of rows loaded.  ``multi_line`` allows line breaks in quoted text.
     """
     header = read_header(spark, path)
     if header is None:
@@ -157,7 +158,7 @@ def header_checked_load(spark: SparkSession, path: str, warehouse: str, table: s
         raise LoadError(f"header {header} does not match table columns {target.columns}")
     if not target.limit(1).isEmpty():
         raise LoadError(f"table {table} is not empty; resume the load instead")
-    rows = scan_csv(spark, path, _schema_of(target))
+    rows = scan_csv(spark, path, _schema_of(target), multi_line=multi_line)
     n = rows.count()
     rows.write.mode("append").parquet(f"{warehouse}/{table}")
     return n
@@ -184,7 +185,7 @@ def resume_load(spark: SparkSession, path: str, warehouse: str, table: str) -> t
     if total < n:
         raise LoadError(f"{path} has {total} rows but table {table} already holds {n}")
     prefix = rows.filter(F.col("ordinal") <= n).select(*cols)
-    if not symmetric_difference(prefix, target).limit(1).isEmpty():
+    if not same_rows(prefix, target):
         raise LoadError(f"table {table} does not hold the first {n} rows of {path}")
     rest = rows.filter(F.col("ordinal") > n).orderBy("ordinal").select(*cols)
     if total > n:
