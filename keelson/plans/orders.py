@@ -5,15 +5,25 @@ first exported as ``pending`` and later as ``paid``).  The current state keeps,
 per id, the version with the largest ``updated_at``.  Merging is an upsert
 that keeps the later version, so it is order-independent and idempotent:
 merging the same rows again changes nothing.
+
+The stored table is split into buckets of ids.  An upsert writes the buckets it
+touches to a new folder ``v=N``; the table is the newest complete copy of every
+bucket, so readers never see half an upsert and a failed one leaves no trace.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelson.operators.versions import current_orders, latest_versions
+from keelson.operators.versions import latest_versions
 from keelson.plans.customers import CURRENT_ORDERS_CTE
-from keelson.sources.tables import SHOP_ORDERS, read_table
+from keelson.session import new_work_dir
+from keelson.sources import files
+from keelson.sources.tables import ORDER_COLUMNS_DDL, SHOP_ORDERS, read_table
+
+# Stored tables are read by these buckets, so the number must never change.
+ORDER_BUCKETS = 64
 
 
 def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
@@ -21,8 +31,61 @@ def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "id", version
     return latest_versions(current.unionByName(batch), key, version)
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the completely written ``v=N`` folders, oldest first."""
+    if not files.exists(spark, folder):
+        return []
+    return [e.path for e in files.list_dir(spark, folder)
+            if e.name.startswith("v=") and files.exists(spark, f"{e.path}/_SUCCESS")]
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A new ``v=N`` folder, later than all others, incomplete ones included."""
+    taken = [e.name for e in files.list_dir(spark, folder) if e.name.startswith("v=")] if files.exists(spark, folder) else []
+    return f"{folder}/v={int(taken[-1][2:]) + 1 if taken else 0:012d}"
+
+
+def bucket_paths(spark: SparkSession, table: str) -> dict[str, str]:
+    """The newest complete copy of each bucket, by folder name."""
+    return {e.name: e.path for version in complete_versions(spark, table)
+            for e in files.list_dir(spark, version) if e.name.startswith("bucket=")}
+
+
+def _read_buckets(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], ORDER_COLUMNS_DDL)
+    return spark.read.schema(ORDER_COLUMNS_DDL).parquet(*paths)
+
+
+def current_orders_table(spark: SparkSession, table: str) -> DataFrame:
+    """One row per order id of the stored table: its latest version."""
+    return _read_buckets(spark, list(bucket_paths(spark, table).values()))
+
+
+def upsert_orders(batch: DataFrame, table: str) -> str | None:
+    """Upsert exported order rows into the stored table, which is created if missing.
+
+    Only the buckets of the batch's ids are read and written again.  Returns
+    the folder of the new bucket copies, or ``None`` for an empty batch.
+    """
+    spark = batch.sparkSession
+    bucket = F.pmod(F.hash("id"), F.lit(ORDER_BUCKETS))
+    touched = {f"bucket={r[0]}" for r in batch.select(bucket).distinct().collect()}
+    if not touched:
+        return None
+    stored = _read_buckets(spark, [path for name, path in bucket_paths(spark, table).items() if name in touched])
+    target = next_version(spark, table)
+    # Rebalancing splits buckets that are too large for one task and joins small ones.
+    (upsert_latest(stored, batch).withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
+     .write.partitionBy("bucket").parquet(target))
+    return target
+
+
 def latest_order_versions_job(spark: SparkSession, root: str) -> DataFrame:
-    return current_orders(read_table(spark, root, SHOP_ORDERS))
+    """All exported orders, upserted into a new current-orders table."""
+    table = new_work_dir(spark, "current-orders")
+    upsert_orders(read_table(spark, root, SHOP_ORDERS), table)
+    return current_orders_table(spark, table)
 
 
 LATEST_ORDER_VERSIONS_SQL = f"WITH {CURRENT_ORDERS_CTE} SELECT * FROM cur_orders"

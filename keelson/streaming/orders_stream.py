@@ -1,45 +1,31 @@
 """Keep current orders and daily store sales up to date while order exports stream in.
 
 Order export rows arrive in any order: repeated copies, older versions after
-newer ones, orders placed months before they are exported.  The stream keeps,
-per order id, the version with the largest ``updated_at`` seen so far in
-Spark's state store (checkpointed, so a restart resumes exactly where it
-stopped).  When an id's current version changes, the stateful step emits the
-new row together with the contribution of the version it replaces.
-
-Each micro-batch is then written by ``foreachBatch``:
-
-* the changed orders go to ``<out>/orders_log/batch_id=N`` -- the current
-  orders table is the latest version per id over that log;
-* daily store sales are updated by adding the new contributions and removing
-  the replaced ones, giving a new snapshot ``<out>/daily/v=N`` of the
-  (small, one row per day) daily table.
-
-Both writes overwrite the folder of their own batch id, so replaying a batch
-after a failure rewrites the same result instead of counting it twice.  No
-watermark is used: late rows are never dropped.
+newer ones, orders placed months before they are exported.  Each micro-batch is
+upserted into the current-orders table ``<out>/orders``; then the daily sales of
+the order buckets it touched are worked out anew from that table and written,
+with those of all other buckets, as the next version of ``<out>/daily``.
+
+Both steps give the same result when a batch is repeated after a failure, so a
+restart neither loses nor double counts rows.  No watermark is used: late rows
+are never dropped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keelson.operators.versions import latest_versions
+from keelson.plans import orders
 from keelson.sources import files
 from keelson.sources.tables import ORDER_COLUMNS_DDL
 
 STORE_CHANNEL = "pos"
-STATE_SCHEMA = "updated_at timestamp_ntz, sales_date date, channel string, total decimal(18,2)"
-CHANGE_SCHEMA = (ORDER_COLUMNS_DDL + ", prev_present boolean, prev_sales_date date, prev_channel string, "
-                 "prev_total decimal(18,2)")
-_ORDER_NAMES = [part.split()[0] for part in ORDER_COLUMNS_DDL.split(", ")]
+# One row per day and order bucket: small, whatever the number of orders.
+DAILY_SCHEMA = "bucket int, sales_date date, sales_amount decimal(18,2)"
 
 
 def order_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,89 +34,55 @@ def order_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
             .parquet(source_dir))
 
 
-def _to_py(ts) -> dt.datetime | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return pd.Timestamp(ts).to_pydatetime()
-
-
-def _track_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order id: emit the newest version when it is newer than the one held in state."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        candidate = pdf.iloc[[int(pdf["updated_at"].to_numpy().argmax())]]
-        if best is None or candidate["updated_at"].iat[0] > best["updated_at"].iat[0]:
-            best = candidate
-    if best is None:
-        return
-    newest = _to_py(best["updated_at"].iat[0])
-    prev = state.get if state.exists else None
-    if prev is not None and newest <= prev[0]:
-        return
-    placed = _to_py(best["placed_at"].iat[0])
-    total = best["total"].iat[0]
-    state.update((newest, placed.date() if placed is not None else None, best["channel"].iat[0],
-                  None if total is None or pd.isna(total) else total))
-    out = best.reset_index(drop=True)
-    out["prev_present"] = prev is not None
-    out["prev_sales_date"] = [prev[1] if prev is not None else None]
-    out["prev_channel"] = [prev[2] if prev is not None else None]
-    out["prev_total"] = [prev[3] if prev is not None else None]
-    yield out
-
-
-def order_changes(stream: DataFrame) -> DataFrame:
-    """Streaming rows: an order's new current version plus what it replaces."""
-    return stream.groupBy("id").applyInPandasWithState(
-        _track_latest, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
-def _daily_deltas(changes: DataFrame, channel: str) -> DataFrame:
-    zero = F.lit(0).cast("decimal(18,2)")
-    added = changes.filter(F.col("channel") == channel).select(
-        F.to_date("placed_at").alias("sales_date"), F.coalesce(F.col("total"), zero).alias("amount"),
-        F.lit(1).cast("long").alias("orders"))
-    removed = changes.filter(F.col("prev_present") & (F.col("prev_channel") == channel)).select(
-        F.col("prev_sales_date").alias("sales_date"), (-F.coalesce(F.col("prev_total"), zero)).alias("amount"),
-        F.lit(-1).cast("long").alias("orders"))
-    return added.unionByName(removed)
-
-
-def _snapshots(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
-    daily = f"{out_dir}/daily"
-    if not files.exists(spark, daily):
-        return []
-    return sorted((int(e.name[2:]), e.path) for e in files.list_dir(spark, daily)
-                  if e.is_dir and e.name.startswith("v="))
-
-
-def _write_batch(out_dir: str, channel: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
+def _daily_parts(spark: SparkSession, out_dir: str) -> DataFrame:
+    versions = orders.complete_versions(spark, f"{out_dir}/daily")
+    return spark.read.schema(DAILY_SCHEMA).parquet(versions[-1]) if versions else spark.createDataFrame([], DAILY_SCHEMA)
+
+
+def _update_daily_sales(spark: SparkSession, out_dir: str, changed: str, channel: str) -> str:
+    """Write the next version of the daily sales after the order buckets in ``changed`` were written."""
+    buckets = [int(e.name.partition("=")[2]) for e in files.list_dir(spark, changed) if e.name.startswith("bucket=")]
+    amount = F.coalesce("total", F.lit(0).cast("decimal(18,2)"))
+    sales = (spark.read.schema(f"{ORDER_COLUMNS_DDL}, bucket int").parquet(changed).filter(F.col("channel") == channel)
+             .groupBy("bucket", F.to_date("placed_at").alias("sales_date"))
+             .agg(F.sum(amount).cast("decimal(18,2)").alias("sales_amount")))
+    target = orders.next_version(spark, f"{out_dir}/daily")
+    (_daily_parts(spark, out_dir).filter(~F.col("bucket").isin(buckets)).unionByName(sales)
+     .coalesce(1).write.parquet(target))
+    return target
+
+
+def _in_use(spark: SparkSession, out_dir: str) -> set[str]:
+    """Version folders under ``out_dir`` that the current tables are read from."""
+    buckets = orders.bucket_paths(spark, f"{out_dir}/orders").values()
+    daily = orders.complete_versions(spark, f"{out_dir}/daily")[-1:]
+    return {f"orders/{path.split('/')[-2]}" for path in buckets} | {f"daily/{path.split('/')[-1]}" for path in daily}
+
+
+def _batch_writer(out_dir: str, channel: str) -> Callable[[DataFrame, int], None]:
+    written: set[str] = set()
+
+    def write(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        changes = batch.persist()
-        changes.select(*_ORDER_NAMES).write.mode("overwrite").parquet(f"{out_dir}/orders_log/batch_id={batch_id}")
-        earlier = [p for v, p in _snapshots(spark, out_dir) if v < batch_id]
-        deltas = _daily_deltas(changes, channel)
-        if earlier:
-            deltas = deltas.unionByName(spark.read.parquet(earlier[-1]))
-        snapshot = deltas.groupBy("sales_date").agg(
-            F.sum("amount").cast("decimal(18,2)").alias("amount"), F.sum("orders").cast("long").alias("orders"))
-        snapshot.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/daily/v={batch_id:012d}")
-        changes.unpersist()
+        # What was replaced before this batch has had a whole micro-batch for its last readers.
+        for folder in written - _in_use(spark, out_dir):
+            files.delete_own(spark, f"{out_dir}/{folder}")
+            written.discard(folder)
+        changed = orders.upsert_orders(batch, f"{out_dir}/orders")
+        if changed:
+            daily = _update_daily_sales(spark, out_dir, changed, channel)
+            written.update(path.removeprefix(f"{out_dir}/") for path in (changed, daily))
     return write
 
 
 def start_order_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, channel: str = STORE_CHANNEL,
                        available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stateful stream that maintains current orders and daily sales under ``out_dir``."""
-    spark = stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    writer = (order_changes(stream).writeStream.foreachBatch(_write_batch(out_dir, channel))
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    """Start the stream that maintains current orders and daily sales under ``out_dir``.
+
+    Replaced copies are deleted if this run wrote them; those of earlier runs stay.
+    """
+    writer = (stream.writeStream.foreachBatch(_batch_writer(out_dir, channel))
+              .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -138,57 +90,12 @@ def start_order_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, cha
     return writer.start()
 
 
-def _versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    if not files.exists(spark, folder):
-        return []
-    return sorted(int(e.name[len(prefix):]) for e in files.list_dir(spark, folder)
-                  if e.is_dir and e.name.startswith(prefix))
-
-
 def current_orders_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per order id: its latest version written so far.
-
-    Reads the newest compacted snapshot (if any) plus the change-log batches
-    written after it; partition pruning skips the older batches.
-    """
-    snaps = _versions(spark, f"{out_dir}/orders_snapshot", "v=")
-    log = spark.read.schema(ORDER_COLUMNS_DDL + ", batch_id long").parquet(f"{out_dir}/orders_log")
-    if not snaps:
-        return latest_versions(log.drop("batch_id"))
-    last = snaps[-1]
-    snapshot = spark.read.schema(ORDER_COLUMNS_DDL).parquet(f"{out_dir}/orders_snapshot/v={last:012d}")
-    recent = log.filter(F.col("batch_id") > last).drop("batch_id")
-    return latest_versions(snapshot.unionByName(recent))
-
-
-def compact_current_orders(spark: SparkSession, out_dir: str) -> str | None:
-    """Fold the change log up to its last batch into a new snapshot of current orders.
-
-    Safe while the stream runs: batches written later stay in the log and
-    are merged on read.  Returns the snapshot folder, or ``None`` when there
-    is nothing to compact.
-    """
-    batches = _versions(spark, f"{out_dir}/orders_log", "batch_id=")
-    if not batches:
-        return None
-    last = batches[-1]
-    snaps = _versions(spark, f"{out_dir}/orders_snapshot", "v=")
-    log = spark.read.schema(ORDER_COLUMNS_DDL + ", batch_id long").parquet(f"{out_dir}/orders_log")
-    upto = log.filter(F.col("batch_id") <= last)
-    if snaps:
-        upto = upto.filter(F.col("batch_id") > snaps[-1]).drop("batch_id").unionByName(
-            spark.read.schema(ORDER_COLUMNS_DDL).parquet(f"{out_dir}/orders_snapshot/v={snaps[-1]:012d}"))
-    else:
-        upto = upto.drop("batch_id")
-    target = f"{out_dir}/orders_snapshot/v={last:012d}"
-    latest_versions(upto).write.mode("overwrite").parquet(target)
-    return target
+    """One row per order id: its latest version as of the last completed upsert."""
+    return orders.current_orders_table(spark, f"{out_dir}/orders")
 
 
 def daily_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Daily store sales as of the last completed micro-batch."""
-    snaps = _snapshots(spark, out_dir)
-    if not snaps:
-        return spark.createDataFrame([], "sales_date date, sales_amount decimal(18,2)")
-    snap = spark.read.parquet(snaps[-1][1])
-    return snap.filter(F.col("orders") > 0).select("sales_date", F.col("amount").alias("sales_amount"))
+    return (_daily_parts(spark, out_dir).groupBy("sales_date")
+            .agg(F.sum("sales_amount").cast("decimal(18,2)").alias("sales_amount")))

@@ -5,7 +5,8 @@ import random
 from decimal import Decimal
 
 from keelson.operators.versions import current_orders
-from keelson.plans.orders import upsert_latest
+from keelson.plans.orders import current_orders_table, upsert_latest, upsert_orders
+from keelson.session import new_work_dir
 from tests.test_customers import ORDER_SCHEMA
 
 
@@ -53,3 +54,17 @@ def test_upserts_in_any_order_and_again_change_nothing(spark):
     merged = upsert_latest(current_orders(later), earlier)
     assert _as_set(merged) == full
     assert _as_set(upsert_latest(merged, df)) == full
+
+
+def test_stored_orders_stay_unchanged_by_reruns_and_failed_upserts(spark):
+    rows = _orders(7)
+    table, half = new_work_dir(spark, "test-orders"), len(rows) // 2
+    for part in (rows[half:], rows[:half], rows, []):
+        upsert_orders(spark.createDataFrame(part, ORDER_SCHEMA), table)
+    full = _as_set(current_orders(spark.createDataFrame(rows, ORDER_SCHEMA)))
+    assert _as_set(current_orders_table(spark, table)) == full
+    # an upsert that stopped half way has bucket folders, but was never completed
+    spark.createDataFrame(rows[:3], ORDER_SCHEMA).write.parquet(f"{table}/v={9:012d}/bucket=1")
+    assert _as_set(current_orders_table(spark, table)) == full
+    upsert_orders(spark.createDataFrame(rows[:3], ORDER_SCHEMA), table)
+    assert _as_set(current_orders_table(spark, table)) == full
