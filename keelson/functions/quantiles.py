@@ -26,25 +26,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-MAX_WALK_ROWS = 4_000_000
+# Distinct values of one bucket that a task may walk; larger buckets are split again.
+MAX_WALK_VALUES = 4_000_000
 
 
 def _order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int, buckets: int,
-                      accuracy: int, depth: int = 0) -> dict[int, object]:
+                      accuracy: int, halves: Sequence[float] = ()) -> dict[int, object]:
     """Values at 0-based ``ranks`` of the sorted non-null ``col``.
 
-    A target bucket holding more than ``MAX_WALK_ROWS`` rows with more than
-    one distinct value is split again (recursively, on its rows only), so the
-    final walk never gives one task an unbounded group.
+    A target bucket holding more than about ``MAX_WALK_VALUES`` distinct values
+    is split again (recursively, on its rows only), so the final walk never
+    gives one task an unbounded group.  ``halves`` are extra split points that
+    part the smallest value from the largest, so every split makes progress.
     """
     probs = [i / buckets for i in range(1, buckets)]
     splits_row = values.agg(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("s")).first()
-    splits = sorted(set(x for x in (splits_row["s"] or []) if x is not None and math.isfinite(x)))
+    splits = sorted({x for x in [*(splits_row["s"] or []), *halves] if x is not None and math.isfinite(x)})
     edges = [-math.inf] + splits + [math.inf]
     bucketed = Bucketizer(splits=edges, inputCol="_d", outputCol="_b", handleInvalid="keep").transform(
         values.withColumn("_d", F.col(col).cast("double")))
     stats = {int(r["_b"]): r for r in bucketed.groupBy("_b").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_d").alias("lo"), F.max("_d").alias("hi")).collect()}
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("_d").alias("values"),
+        F.min("_d").alias("lo"), F.max("_d").alias("hi")).collect()}
     counts = {b: r["n"] for b, r in stats.items()}
     start, offsets = 0, {}
     for b in sorted(counts):
@@ -61,10 +64,10 @@ def _order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int,
     out: dict[int, object] = {}
     for b in list(wanted):
         s = stats[b]
-        if s["n"] > MAX_WALK_ROWS and s["lo"] < s["hi"] and depth < 4:
+        if s["values"] > MAX_WALK_VALUES and s["lo"] < s["hi"]:
             inner = bucketed.filter(F.col("_b") == b).drop("_d", "_b")
             found = _order_statistics(inner, col, [local for _, local in wanted[b]], s["n"], buckets, accuracy,
-                                      depth + 1)
+                                      (s["lo"] + (s["hi"] - s["lo"]) / 2, s["hi"]))
             for global_rank, local in wanted.pop(b):
                 out[global_rank] = found[local]
     if not wanted:

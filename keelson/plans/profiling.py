@@ -195,9 +195,11 @@ def orders_without_lines(shop_orders: DataFrame, order_lines: DataFrame) -> Data
 def orders_eda_report(orders: DataFrame, tol: str = MONEY_TOLERANCE, k: float = IQR_K) -> DataFrame:
     """One-row quality report: size, ranges, IQR outliers, duplicates, salespeople, money, timestamps.
 
-    The quartiles are the only separate jobs; everything else is one scan.
+    The quartiles are separate jobs.  Only the duplicates need whole rows; they
+    come from a subquery, everything else from one narrow scan.
     """
     f = iqr_fences(orders, "total", k)
+    repeated = duplicate_profile({SHOP_ORDERS: orders}).select(F.struct("duplicate_keys", "duplicate_rows")).scalar()
     t = F.lit(tol).cast("decimal(18,2)")
     sub, disc, tot = F.col("subtotal"), F.col("discount_amount"), F.col("total")
     agg = orders.agg(
@@ -207,8 +209,6 @@ def orders_eda_report(orders: DataFrame, tol: str = MONEY_TOLERANCE, k: float =
         F.min("total").cast(MONEY).alias("min_total"), F.max("total").cast(MONEY).alias("max_total"),
         F.sum("total").alias("_sum"), F.count("total").alias("_n"),
         F.count_if(_outside("total", f)).alias("outlier_count"),
-        _distinct_with_null("id").alias("_keys"),
-        F.count_distinct(F.struct(*orders.columns)).alias("_distinct_rows"),
         F.count_if((F.col("channel") == "ecommerce") & F.col("salesperson_id").isNull())
         .alias("ecommerce_without_salesperson"),
         F.count_if(F.abs(sub - disc - tot) > t).alias("money_mismatch"),
@@ -222,8 +222,8 @@ def orders_eda_report(orders: DataFrame, tol: str = MONEY_TOLERANCE, k: float =
         F.lit(f["p25"]).cast("double").alias("p25"), F.lit(f["p75"]).cast("double").alias("p75"),
         F.lit(f["upper_fence"]).cast("double").alias("upper_fence"),
         F.col("outlier_count").cast("long"), percent_half_up("outlier_count", "row_count").alias("outlier_pct"),
-        (F.col("row_count") - F.col("_keys")).cast("long").alias("duplicate_keys"),
-        (F.col("row_count") - F.col("_distinct_rows")).cast("long").alias("duplicate_rows"),
+        repeated["duplicate_keys"].cast("long").alias("duplicate_keys"),
+        repeated["duplicate_rows"].cast("long").alias("duplicate_rows"),
         F.col("ecommerce_without_salesperson").cast("long"), F.col("money_mismatch").cast("long"),
         F.col("negative_cells").cast("long"), F.col("updated_before_created").cast("long"))
 

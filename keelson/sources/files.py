@@ -1,9 +1,8 @@
 """File-system helpers over the Hadoop API of the running session.
 
-Listing, sizing and concatenating files works on any file system Spark can
-read (local, HDFS, object stores).  Only file names and sizes come back to the
-Python process -- never file contents, except when bytes are concatenated into
-one output file, which streams them through the JVM in fixed-size buffers.
+Listing, sizing and moving files works on any file system Spark can read
+(local, HDFS, object stores).  Only file names, sizes and header lines come back
+to the Python process.
 """
 
 from __future__ import annotations
@@ -79,46 +78,19 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def path_array(spark: SparkSession, paths: list[str]):
-    """The paths as a Java array of Hadoop paths."""
-    kind = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    array = spark.sparkContext._gateway.new_array(kind, len(paths))
-    for i, path in enumerate(paths):
-        array[i] = kind(path)
-    return array
+def without_checksum_files(spark: SparkSession, path: str) -> None:
+    """Write no ``.crc`` files beside those in ``path``, as local file systems do by default."""
+    _fs(spark, path)[0].setWriteChecksum(False)
 
 
-def concatenate(spark: SparkSession, parts: list[str], target: str, header: str | None = None,
-                consume_parts: bool = False) -> None:
-    """Write ``header`` (if any) and then the bytes of ``parts``, in order, into ``target``.
-
-    With ``consume_parts`` on a file system that supports it (HDFS), the parts
-    are joined by the name node without moving bytes and disappear into the
-    target; elsewhere their bytes are copied in fixed-size buffers.
-    """
-    fs, t = _fs(spark, target)
-    fs.setWriteChecksum(False)
-    jvm = spark.sparkContext._jvm
-    if consume_parts and parts and str(fs.getScheme()) == "hdfs":
-        out = fs.create(t, True)
-        out.write(bytearray(((header + "\n") if header is not None else "").encode("utf-8")))
-        out.close()
-        fs.concat(t, path_array(spark, parts))
-        return
-    out = fs.create(t, True)
-    try:
-        if header is not None:
-            out.write(bytearray((header + "\n").encode("utf-8")))
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for part in parts:
-            pfs, pp = _fs(spark, part)
-            stream = pfs.open(pp)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, replacing the target in the same step if it exists."""
+    hadoop, (_, src), (_, dst) = spark.sparkContext._jvm.org.apache.hadoop.fs, _fs(spark, source), _fs(spark, target)
+    kind = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    context = hadoop.FileContext.getFileContext(src.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(context.makeQualified(src), context.makeQualified(dst), options)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

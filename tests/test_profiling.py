@@ -52,7 +52,7 @@ def test_exact_quantiles_match_brute_force(spark):
 def test_exact_quantiles_split_large_buckets_again(spark, monkeypatch):
     from keelson.functions import quantiles
 
-    monkeypatch.setattr(quantiles, "MAX_WALK_ROWS", 500)
+    monkeypatch.setattr(quantiles, "MAX_WALK_VALUES", 20)
     rng = random.Random(3)
     values = ([42.0] * 3000 + [rng.uniform(-1e4, 1e5) for _ in range(6000)]
               + [rng.choice([1.0, 2.0, 3.0]) for _ in range(2000)])

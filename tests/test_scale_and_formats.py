@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelson.operators.joins import CardinalityError
 from keelson.operators.ranking import global_positions
 from keelson.plans.gold import dim_customer
-from keelson.sources import csv_io, files
+from keelson.sources import csv_io
 from keelson.sources.loading import load_directory
 
 
@@ -51,9 +51,12 @@ def test_a_bad_value_is_reported_and_stops_the_load(spark, tmp_path):
     assert report == {"a": "unchanged", "b": "failed"}
 
 
-def test_path_array_is_a_java_array_of_paths(spark):
-    array = files.path_array(spark, ["/a/b", "/c"])
-    assert [str(p.toString()) for p in array] == ["/a/b", "/c"]
+def test_single_file_export_replaces_the_earlier_file(spark, tmp_path):
+    path = tmp_path / "out" / "t.csv"
+    for n in (3, 2, 0):
+        csv_io.write_csv_file(spark.range(n).repartition(3).selectExpr("id AS k", "'a\\nb' AS note"), str(path), sort_by=["k"])
+        assert path.read_text() == "k,note\n" + "".join(f'{i},"a\nb"\n' for i in range(n))
+        assert [p.name for p in path.parent.iterdir()] == ["t.csv"]
 
 
 def test_customer_dimension_rejects_missing_and_repeated_ids(spark):
