@@ -27,11 +27,20 @@ LEAST_CONSISTENCY = 0.8
 LEAST_LITERALS = 4
 # Size of the filter that tells which windows can be a benchmark's: fixed, whatever the benchmark's size.
 FILTER_BITS = 22
+# Words put in or left out shift what follows; windows shifted by up to this many words more or less are one place.
+NEAR_SHIFTS = 8
 
-LITERAL, NUMBER, UNIT, NAME = range(4)
+LITERAL, NUMBER, UNIT, NAME, PLAIN = range(5)
 UNITS = frozenset("""% $ € £ mm cm m km in ft yd mi miles mg g kg t lb lbs oz ml cl l gal s sec seconds min minutes
 h hr hours day days week weeks month months year years kph mph km/h m/s w kw v a hz j n pa bar k °c °f dollars euros
 cents""".split())
+# Words that are no names, though they often have a capital.
+PLAIN_WORDS = frozenset("""a an the this that these those i you he she it we they his her its our your their my who whom whose
+what when where which why how is are was were am be been do does did has have had can could would should shall must if and or
+but nor not no so then than as at by for from into of off on onto out over to under until up upon with without about above
+after again against all also although any because before below between both each either every few first here however
+last later many more most much neither next now once only other since some still such there therefore though through
+thus today together too what's while yes yet find calculate determine let suppose given name write""".split())
 EDGES = re.compile(r"^[^\w$€£%°]+|[^\w$€£%°]+$")
 NUMERIC = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*(?:st|nd|rd|th|%|€)?", re.IGNORECASE)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +55,8 @@ def describe(word: str) -> tuple[int, int, bool, bool]:
         kind = NUMBER
     elif bare.lower() in UNITS:
         kind = UNIT
+    elif bare.lower() in PLAIN_WORDS:
+        kind = PLAIN
     elif bare[:1].isupper():
         kind = NAME
     return xxhash.xxh64_intdigest(bare.lower().encode()), kind, not bare, word.rstrip("\"')]").endswith((".", "!", "?", ":"))
@@ -54,8 +65,11 @@ def describe(word: str) -> tuple[int, int, bool, bool]:
 def template_windows(text: str, known: WordTable, size: int, keep: np.ndarray | None) -> list[tuple]:
     """``(position, window hash, placeholder values)`` of a text's windows, only those that ``keep`` admits.
 
-    A capitalised word is a name unless it opens a sentence; a unit is one only
-    after a number.
+    Capitalised words and those that open a sentence are names, except plain
+    words such as "the"; a unit is one only after a number.  Neighbouring names of
+    a sentence are one placeholder, and so are neighbouring numbers, so a name may
+    be replaced by a longer one.  Whether a word is a placeholder never depends on
+    the rest of the text: a passage has the same windows wherever it stands.
     """
     words = text.split()
     if len(words) < size:
@@ -73,8 +87,16 @@ def template_windows(text: str, known: WordTable, size: int, keep: np.ndarray |
     if len(code) < size:
         return []
     after_number = np.concatenate([[False], kind[:-1] == NUMBER])
-    slot = (kind == NUMBER) | ((kind == NAME) & ~opens) | ((kind == UNIT) & after_number)
+    kind = np.where((kind == LITERAL) & opens, NAME, kind)
+    slot = (kind == NUMBER) | (kind == NAME) | ((kind == UNIT) & after_number)
     code = np.where(slot, kind.astype(np.uint64), code)
+    starts = ~slot | opens
+    starts[1:] |= code[1:] != code[:-1]
+    first = np.flatnonzero(starts)
+    code, slot = code[first], slot[first]
+    if len(code) < size:
+        return []
+    first = np.append(first, len(kept))
     count = len(code) - size + 1
     window = np.zeros(count, np.uint64)
     for i in range(size):
@@ -86,7 +108,14 @@ def template_windows(text: str, known: WordTable, size: int, keep: np.ndarray |
         chosen &= keep[(window >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
     out = []
     for at in np.flatnonzero(chosen):
-        slots = [EDGES.sub("", words[kept[j]]).lower() for j in range(at, at + size) if slot[j]]
+        slots = [" ".join([EDGES.sub("", words[i]).lower() for i in kept[first[j]:first[j + 1]]])
+                 for j in range(at, at + size) if slot[j]]
+        if keep is None:
+            # A document may go on with more names before or after the item: a space marks these two ends.
+            if at == 0 and slot[0]:
+                slots[0] = " " + slots[0]
+            if at == count - 1 and slot[-1]:
+                slots[-1] += " "
         out.append((int(at), int(window[at].astype(np.int64)), slots))
     return out
 
@@ -128,18 +157,28 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int
     keep[slots.to_numpy(np.int64)] = True
 
     found = windows(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), size, keep)
-    place = ["key", "item_id", "shift"]
     matched = (found.join(items, "window").where(F.size("slots") == F.size("item_slots"))
                .withColumn("shift", F.col("position") - F.col("item_position")))
-    places = matched.groupBy(place).agg(
-        F.count_distinct("item_position").alias("found"),
+    shifts = matched.groupBy("key", "item_id", "shift").agg(
+        F.collect_set("item_position").alias("positions"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
+    # Each shift is judged alone and together with its neighbours, in spans that overlap by half.
+    near = F.floor(F.col("shift") / NEAR_SHIFTS)
+    place = lambda joined, at: F.struct(F.lit(joined).alias("joined"), at.cast("long").alias("at"))
+    places = (shifts.withColumn("place", F.explode(F.array(place(False, F.col("shift")), place(True, near), place(True, near + 1))))
+              .groupBy("key", "item_id", "place")
+              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("found"),
+                   F.array_distinct(F.flatten(F.collect_list("values"))).alias("values")))
     totals = items.groupBy("item_id").agg(F.count_distinct("item_position").alias("windows"))
-    asked = F.size(F.array_distinct(F.col("values.item_slots")))
+    inner = F.filter("values", lambda v: v["item_slots"] == F.trim(v["item_slots"]))
+    asked = F.size(F.array_distinct(F.transform(inner, lambda v: v["item_slots"])))
+    unchanged = lambda v: ((v["item_slots"] == v["slots"])
+                           | (v["item_slots"].startswith(" ") & F.concat(F.lit(" "), v["slots"]).endswith(v["item_slots"]))
+                           | (v["item_slots"].endswith(" ") & F.concat(v["slots"], F.lit(" ")).startswith(v["item_slots"])))
     judged = places.join(totals, "item_id").select(
         F.col("key").alias("doc_id"), "item_id", (F.col("found") / F.col("windows")).alias("coverage"),
-        F.when(F.size("values") == 0, 1.0).otherwise(asked / F.size("values")).alias("consistency"),
-        F.forall("values", lambda v: v["item_slots"] == v["slots"]).alias("exact"))
+        F.when(F.size(inner) == 0, 1.0).otherwise(asked / F.size(inner)).alias("consistency"),
+        F.forall("values", unchanged).alias("exact"))
     return (judged.where((F.col("coverage") >= least_coverage) & (F.col("consistency") >= least_consistency))
             .groupBy("doc_id", "item_id")
             .agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"),

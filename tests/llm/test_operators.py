@@ -111,6 +111,19 @@ def test_reparameterised_benchmark_items_are_found(spark, docs, nothing):
     assert decontamination.benchmark_passages(nothing, nothing.selectExpr("doc_id AS item_id", "text")).count() == 0
 
 
+def test_items_with_other_names_are_found_wherever_the_names_stand(spark):
+    tom = ("Tom has 12 apples in a big basket. Tom gives 5 of them to his old neighbour. "
+           "Tom eats 2 more on the way home. How many apples are left?")
+    anna = "On Monday Anna buys 3 red pens for the school. Anna loses 1 of them in the bus and Anna lends 1 to a friend."
+    texts = [tom, tom.replace("Tom", "Ben").replace("12", "30"), anna.replace("Anna", "Mary Ann"), f"Apple Problem {tom}",
+             tom.replace("big", "big and rather old").replace("Tom", "Ben"), f"some words before {anna} and after",
+             "Ben has a cat in a big basket. Ben gives it to his old neighbour. How many cats are left?"]
+    found = decontamination.benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                               spark.createDataFrame([(1, tom), (2, anna)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in found} == {
+        (0, 1, True), (1, 1, False), (2, 2, False), (3, 1, True), (4, 1, False), (5, 2, True)}
+
+
 def test_context_tree_probabilities_sum_to_one_and_base_is_exact(docs, nothing):
     held = docs.withColumn("held_out", docs.doc_id % 5 == 0).fillna({"held_out": False})
     rows = context_tree.score_documents(held, depth=3).collect()
