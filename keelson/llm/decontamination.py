@@ -44,11 +44,12 @@ thus today together too what's while yes yet find calculate determine let suppos
 EDGES = re.compile(r"^[^\w$€£%°]+|[^\w$€£%°]+$")
 NUMERIC = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*(?:st|nd|rd|th|%|€)?", re.IGNORECASE)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-WINDOWS_SCHEMA = "key long, position int, window long, slots array<string>"
+# ``span`` is 0 for template windows, else the number of words that must be the same.
+WINDOWS_SCHEMA = "key long, span int, position int, window long, slots array<string>"
 
 
 def describe(word: str) -> tuple[int, int, bool, bool]:
-    """Hash of the bare lower-case word, its type, whether it is empty, whether a sentence ends after it."""
+    """Hash of the bare lower-case word (of a lone mark as it is), its type, whether it is empty, whether a sentence ends after it."""
     bare = EDGES.sub("", word)
     kind = LITERAL
     if NUMERIC.fullmatch(bare):
@@ -59,7 +60,7 @@ def describe(word: str) -> tuple[int, int, bool, bool]:
         kind = PLAIN
     elif bare[:1].isupper():
         kind = NAME
-    return xxhash.xxh64_intdigest(bare.lower().encode()), kind, not bare, word.rstrip("\"')]").endswith((".", "!", "?", ":"))
+    return xxhash.xxh64_intdigest((bare.lower() or word).encode(errors="replace")), kind, not bare, word.rstrip("\"')]").endswith((".", "!", "?", ":"))
 
 
 def template_windows(text: str, known: WordTable, size: int, keep: np.ndarray | None) -> list[tuple]:
@@ -120,17 +121,49 @@ def template_windows(text: str, known: WordTable, size: int, keep: np.ndarray |
     return out
 
 
-def windows(texts: DataFrame, size: int, keep: np.ndarray | None = None) -> DataFrame:
-    """Template windows of ``texts(key, text)``."""
+def same_words(text: str, known: WordTable, spans: set[int] | None, keep: np.ndarray | None) -> list[tuple]:
+    """``(span, position, hash, [])`` of the text's runs of ``span`` words, with their values.
+
+    Spans are powers of two.  Without ``spans``, the first and the last run of the
+    longest span that fits are given: together they cover the whole text.
+    """
+    words = text.split()
+    if not words:
+        return []
+    longest = max(spans) if spans else 1 << (len(words).bit_length() - 1)
+    run, span, out = known.look_up(words)[0] * MULTIPLIER, 1, []
+    while True:
+        mixed = run ^ (run >> np.uint64(29))
+        if spans is None and span == longest:
+            return [(span, at, int(mixed[at].astype(np.int64)), []) for at in sorted({0, len(words) - span})]
+        if spans and span in spans:
+            found = np.flatnonzero(keep[(mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            out += [(span, int(at), int(mixed[at].astype(np.int64)), []) for at in found]
+        if span >= longest or len(run) <= span:
+            return out
+        run = ((mixed[:-span] * MULTIPLIER) ^ mixed[span:]) * MULTIPLIER
+        span *= 2
+
+
+def windows(texts: DataFrame, size: int, keep: np.ndarray | None = None, spans: set[int] | None = None) -> DataFrame:
+    """Windows of ``texts(key, text)``.
+
+    Without ``keep`` the texts are benchmark items, and those without a template
+    window give the runs of words that stand for the whole item.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(keep) if keep is not None else None
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordTable(describe, ("u8", "i1", "?", "?"))
         for batch in batches:
-            rows = [(None if pd.isna(key) else int(key), *row)
-                    for key, text in zip(batch["key"].array, batch["text"].array) if isinstance(text, str)
-                    for row in template_windows(text, known, size, shared and shared.value)]
-            yield pd.DataFrame(rows, columns=["key", "position", "window", "slots"]).astype({"key": "Int64"})
+            rows = []
+            for key, text in zip(batch["key"].array, batch["text"].array):
+                if isinstance(text, str):
+                    found = [(0, *row) for row in template_windows(text, known, size, shared and shared.value)]
+                    if spans or (shared is None and not found):
+                        found += same_words(text, known, spans, shared and shared.value)
+                    rows += [(None if pd.isna(key) else int(key), *row) for row in found]
+            yield pd.DataFrame(rows, columns=["key", "span", "position", "window", "slots"]).astype({"key": "Int64"})
 
     return texts.mapInPandas(find, WINDOWS_SCHEMA)
 
@@ -143,43 +176,48 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int
     ``docs(doc_id, text)``, ``benchmark(item_id, text)``.  Returns doc_id,
     item_id, coverage (share of the item's windows found in one place),
     consistency (share of its placeholder values that one value each replaces)
-    and exact (no value was changed).  Null and empty texts hold nothing; items
-    shorter than a window are not told from ordinary text and never match.  A
-    null ``doc_id`` is reported as null.  Repeated rows count once.
+    and exact (no value was changed).  Null and empty texts hold nothing.  Items
+    without a template window (short ones, lists of names or figures) are found
+    where all their words follow each other with the same values, so an item of one
+    word is in every document with that word.  A null ``doc_id`` is reported as
+    null.  Repeated rows count once.
     """
     size = window_words
     items = stored(windows(benchmark.select(F.col("item_id").cast("long").alias("key"), "text"), size)
                    .withColumnsRenamed({"key": "item_id", "position": "item_position", "slots": "item_slots"})
-                   .dropDuplicates(["item_id", "item_position", "window"]), "benchmark-windows")
+                   .dropDuplicates(["item_id", "span", "item_position", "window"]), "benchmark-windows")
     # One bit per leading bits of a window's hash: at most 2 ** FILTER_BITS numbers reach the driver.
     keep = np.zeros(1 << FILTER_BITS, bool)
-    slots = on_driver(items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("slot")).distinct())["slot"]
-    keep[slots.to_numpy(np.int64)] = True
+    slots = on_driver(items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("slot"), "span").distinct())
+    keep[slots["slot"].to_numpy(np.int64)] = True
+    spans = {int(n) for n in slots["span"].unique()} - {0}
 
-    found = windows(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), size, keep)
-    matched = (found.join(items, "window").where(F.size("slots") == F.size("item_slots"))
+    found = windows(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), size, keep, spans)
+    matched = (found.join(items, ["window", "span"]).where(F.size("slots") == F.size("item_slots"))
                .withColumn("shift", F.col("position") - F.col("item_position")))
-    shifts = matched.groupBy("key", "item_id", "shift").agg(
+    shifts = matched.groupBy("key", "item_id", "span", "shift").agg(
         F.collect_set("item_position").alias("positions"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
     # Each shift is judged alone and together with its neighbours, in spans that overlap by half.
     near = F.floor(F.col("shift") / NEAR_SHIFTS)
     place = lambda joined, at: F.struct(F.lit(joined).alias("joined"), at.cast("long").alias("at"))
-    places = (shifts.withColumn("place", F.explode(F.array(place(False, F.col("shift")), place(True, near), place(True, near + 1))))
-              .groupBy("key", "item_id", "place")
+    alone = place(False, F.col("shift"))
+    places = (shifts.withColumn("place", F.explode(F.when(F.col("span") > 0, F.array(alone))
+                                                   .otherwise(F.array(alone, place(True, near), place(True, near + 1)))))
+              .groupBy("key", "item_id", "span", "place")
               .agg(F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("found"),
                    F.array_distinct(F.flatten(F.collect_list("values"))).alias("values")))
-    totals = items.groupBy("item_id").agg(F.count_distinct("item_position").alias("windows"))
+    totals = items.groupBy("item_id", "span").agg(F.count_distinct("item_position").alias("windows"))
     inner = F.filter("values", lambda v: v["item_slots"] == F.trim(v["item_slots"]))
     asked = F.size(F.array_distinct(F.transform(inner, lambda v: v["item_slots"])))
     unchanged = lambda v: ((v["item_slots"] == v["slots"])
                            | (v["item_slots"].startswith(" ") & F.concat(F.lit(" "), v["slots"]).endswith(v["item_slots"]))
                            | (v["item_slots"].endswith(" ") & F.concat(v["slots"], F.lit(" ")).startswith(v["item_slots"])))
-    judged = places.join(totals, "item_id").select(
-        F.col("key").alias("doc_id"), "item_id", (F.col("found") / F.col("windows")).alias("coverage"),
+    judged = places.join(totals, ["item_id", "span"]).select(
+        F.col("key").alias("doc_id"), "item_id", "span", (F.col("found") / F.col("windows")).alias("coverage"),
         F.when(F.size(inner) == 0, 1.0).otherwise(asked / F.size(inner)).alias("consistency"),
         F.forall("values", unchanged).alias("exact"))
-    return (judged.where((F.col("coverage") >= least_coverage) & (F.col("consistency") >= least_consistency))
+    return (judged.where((F.col("coverage") >= F.when(F.col("span") > 0, 1.0).otherwise(least_coverage)) & (F.col("consistency") >= least_consistency))
             .groupBy("doc_id", "item_id")
             .agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"),
                  F.bool_or("exact").alias("exact")))

@@ -124,6 +124,15 @@ def test_items_with_other_names_are_found_wherever_the_names_stand(spark):
         (0, 1, True), (1, 1, False), (2, 2, False), (3, 1, True), (4, 1, False), (5, 2, True)}
 
 
+def test_items_without_a_template_are_found_word_for_word(spark):
+    items = ["Who wrote Pride and Prejudice?", "Oslo, Rome, Bern, Paris, Kiev, Riga, Lima, Cairo, Tunis, Dakar, Accra", "12 + 7 = 19", "Paris"]
+    texts = [f"A quiz. {items[0]} Nobody knew.", "Who wrote Pride and other books on Prejudice?", f"The towns are {items[1]} and Quito",
+             items[1].replace("Riga", "Bonn").replace("Paris", "Nice"), f"so {items[2]} holds", "so 12 - 7 = 19 fails and 12 + 7 = 18 too", "in Paris"]
+    found = decontamination.benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                               spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.exact} == {(0, 0), (2, 1), (4, 2), (2, 3), (6, 3)} and len(found) == 5
+
+
 def test_context_tree_probabilities_sum_to_one_and_base_is_exact(docs, nothing):
     held = docs.withColumn("held_out", docs.doc_id % 5 == 0).fillna({"held_out": False})
     rows = context_tree.score_documents(held, depth=3).collect()
