@@ -224,9 +224,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, all columns unchanged."""
-    held = stored(benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("held_id")).distinct(), "contaminated")
-    return docs.join(held, docs["doc_id"].eqNullSafe(held["held_id"]), "left_anti")
+    """The rows of ``docs`` that hold no benchmark passage, all columns unchanged.
+
+    Rows are told apart by a number stored with them, as ids may be missing or
+    repeated.
+    """
+    row = "row_number"
+    while row in {c.lower() for c in docs.columns}:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    held = benchmark_passages(numbered.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    held = stored(held.select(F.col("doc_id").alias(row)).distinct(), "contaminated")
+    return numbered.join(held, row, "left_anti").drop(row)
 
 
 def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:

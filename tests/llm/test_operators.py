@@ -133,6 +133,13 @@ def test_items_without_a_template_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id) for r in found if r.exact} == {(0, 0), (2, 1), (4, 2), (2, 3), (6, 3)} and len(found) == 5
 
 
+def test_clean_documents_without_an_id_are_kept(spark):
+    item = "A farmer sells 12 kg of apples at 3 dollars each week and keeps the rest for the long winter."
+    made = spark.createDataFrame([(None, item, 1), (None, "a clean text", 2), (7, "another one", 3), (7, item, 4)], "doc_id long, text string, row_number int")
+    kept = decontamination.without_benchmark_passages(made, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == made.columns and {r.row_number for r in kept.collect()} == {2, 3}
+
+
 def test_context_tree_probabilities_sum_to_one_and_base_is_exact(docs, nothing):
     held = docs.withColumn("held_out", docs.doc_id % 5 == 0).fillna({"held_out": False})
     rows = context_tree.score_documents(held, depth=3).collect()
