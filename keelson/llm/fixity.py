@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.tables import stored
@@ -23,18 +23,16 @@ def warc_record(url: Column, body: Column, record_id: Column) -> Column:
 
 
 def record_index(records: DataFrame) -> DataFrame:
-    """``(file, offset, length, digest)`` of ``records(file, place, record)``, which lie in a file by ``place``.
+    """``(file, place, offset, length, digest)`` of ``records(file, place, record)``, which lie in a file by ``place``.
 
     Null records take no room and are left out.  Only lengths and digests are
     shuffled, never the records.
     """
-    from pyspark.sql import Window
-
     sized = records.where("record IS NOT NULL").select(
         "file", "place", F.octet_length("record").cast("long").alias("length"),
         F.sha2(F.col("record").cast("binary"), 256).alias("digest"))
     before = Window.partitionBy("file").orderBy("place", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return sized.select("file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "digest")
+    return sized.select("file", "place", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "digest")
 
 
 def hash_tree(index: DataFrame) -> DataFrame:
@@ -69,7 +67,9 @@ def fixity_audit(first: DataFrame, second: DataFrame) -> DataFrame:
 
     Both are tables ``(file, place, record)``.  The roots of their hash trees are
     compared, then only the ranges below roots and nodes that differ, and at last
-    the records there.  Returns file, offset, finding (``changed``, ``missing in
+    the records there, matched by their place: a lost or shortened record moves all
+    later ones, which are still intact.  Returns file, offset (in the first replica
+    if the record is there), finding (``changed``, ``missing in
     first``, ``missing in second``), and each side's length and digest.  Replicas
     that agree, empty ones included, give no rows.
     """
@@ -84,10 +84,15 @@ def fixity_audit(first: DataFrame, second: DataFrame) -> DataFrame:
         suspects = differing(*nodes, ["file", "node"]).select("file", "node")
     suspects = stored(suspects, "suspect-ranges")
     records = [i.withColumn("node", F.shiftright("offset", LEAF_BITS)).join(suspects, ["file", "node"], "left_semi").drop("node")
-               for i in indexes]
+               .withColumn("place", F.coalesce(F.col("place").cast("string"), F.lit(""))) for i in indexes]
+    # Records may share a place: equal ones are paired first, then the others in their order.
+    same = ["file", "place", "digest", "copy"]
+    copies = [r.withColumn("copy", F.row_number().over(Window.partitionBy(*same[:3]).orderBy("offset"))) for r in records]
+    records = [a.join(b.select(*same), same, "left_anti").withColumn("copy", F.row_number().over(
+        Window.partitionBy("file", "place").orderBy("offset"))) for a, b in (copies, copies[::-1])]
     finding = (F.when(F.col("first").isNull(), "missing in first").when(F.col("second").isNull(), "missing in second")
                .otherwise("changed"))
-    return differing(*records, ["file", "offset"]).select(
-        "file", "offset", finding.alias("finding"), F.col("first.length").alias("first_length"),
+    return differing(*records, ["file", "place", "copy"]).select(
+        "file", F.coalesce("first.offset", "second.offset").alias("offset"), finding.alias("finding"), F.col("first.length").alias("first_length"),
         F.col("second.length").alias("second_length"), F.col("first.digest").alias("first_digest"),
         F.col("second.digest").alias("second_digest"))

@@ -216,6 +216,17 @@ def test_fixity_audit_finds_exactly_the_damage(spark):
     assert fixity_audit(first, first).count() == 0 and fixity_audit(first.limit(0), first.limit(0)).count() == 0
 
 
+def test_fixity_audit_locates_lost_and_shortened_records_inside_files(spark):
+    # The damage is made up for the test.
+    rows = [(f"f{i % 2}", i, f"{i} " * 3000) for i in range(400)] + [("f0", None, "a"), ("f0", None, "b"), ("f0", None, "c")]
+    first = spark.createDataFrame(rows, "file string, place long, record string")
+    damaged = [(f, p, r[:50] if p == 101 else r) for f, p, r in rows if p != 100 and r != "b"]
+    second = spark.createDataFrame(damaged, first.schema)
+    assert sorted((r.file, r.finding, r.first_length) for r in fixity_audit(first, second).collect()) == [
+        ("f0", "missing in second", 1), ("f0", "missing in second", 12000), ("f1", "changed", 12000)]
+    assert {r.finding for r in fixity_audit(second, first).collect()} == {"missing in first", "changed"}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, 1, "a", "add", '{"y": 2, "x": 1}', []), (1, 2, "b", "add", '{"x": "one"}', ["a"]), (1, 3, "c", "add", "no json", ["b", "a"]),
