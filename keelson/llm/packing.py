@@ -129,9 +129,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUE
 
     One row per piece: its token ids (little-endian 32-bit), where it starts in
     its document and where it lies in its sequence.  Only documents longer than a
-    sequence are cut.  Each task packs the documents of its own input partition,
-    so nothing is shuffled and a lost task repeats with the same result; it keeps
-    at most ``window_tokens`` tokens and carries the worst filled sequences over
+    sequence are cut.  Documents are dealt to the tasks and ordered there by a hash,
+    so every task has long and short ones to combine, however the table is sorted,
+    and a lost task repeats with the same result.  A task keeps at most ``window_tokens`` tokens and carries the worst filled sequences over
     into its next window.
 
     A null or empty text is a document of the end token alone.  Rows that repeat
@@ -187,7 +187,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUE
         if pieces:
             yield packed(last=True)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(pack, PIECES_SCHEMA)
+    dealt = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+             .withColumn("deal", F.xxhash64("doc_id", "text")).repartition("deal").sortWithinPartitions("deal"))
+    return dealt.select("doc_id", "text").mapInPandas(pack, PIECES_SCHEMA)
 
 
 TOKENIZERS: dict[str, WordTokenizer] = {}

@@ -64,6 +64,14 @@ def test_packing_keeps_every_token_in_few_sequences(docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_packing_combines_documents_of_all_partitions(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    made = spark.createDataFrame([(i, "7 " * (299 if i < 200 else 199)) for i in range(400)], "doc_id long, text string").coalesce(1)
+    by_length = made.where("doc_id < 200").union(made.where("doc_id >= 200"))
+    rows = packing.pack_documents(by_length, path, max_tokens=500).collect()
+    assert sum(r.length for r in rows) == 100_000 and len({r.sequence_id for r in rows}) < 250
+
+
 def test_two_items_replace_the_smallest_when_they_fit_better():
     lengths = [60, 30, 22, 17]
     bins = packing.best_two_fit(lengths, 100)
