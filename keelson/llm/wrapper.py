@@ -42,6 +42,9 @@ NEVER_TEXT = frozenset("""head nav aside footer form button dialog menu navbar n
 advertisement advertising sponsored sponsor promo promotion banner comment comments disqus cookie cookies consent notice
 notices newsletter subscribe share sharing social related recommended breadcrumb breadcrumbs popup modal overlay login
 signup search widget pagination pager copyright complementary contentinfo alert footnav topbar toolbar""".split())
+# Of these, the ones that an element around the whole page may carry too, such as "has-sidebar".
+AROUND_PAGES = frozenset("""form sidebar widget banner search share sharing social toolbar topbar notice notices alert modal
+popup overlay""".split())
 HEADING_AREA = frozenset(["header", "masthead", "banner"])
 MAIN = frozenset(["article", "main"])
 
@@ -118,14 +121,20 @@ def parse_page(source: str) -> Page:
 
 
 @lru_cache(20_000)
-def content_slots(skeleton: tuple[tuple[int, str], ...]) -> frozenset[int]:
-    """Slots that can hold main text, judged by the names of all elements around them."""
+def content_slots(skeleton: tuple[tuple[int, str], ...], around: frozenset[int] = frozenset()) -> frozenset[int]:
+    """Slots that can hold main text, judged by the names of all elements around them.
+
+    Slots ``around`` the page's text are not judged by names that such elements may carry.
+    """
     inside: list[tuple[bool, bool]] = []
-    for parent, label in skeleton:
+    for slot, (parent, label) in enumerate(skeleton):
         main, never = inside[parent] if parent >= 0 else (False, False)
         names = set(label.split())
         tag = label.partition(" ")[0]
         own_main = bool(names & MAIN) and not names & {"comment", "comments"}
+        if slot in around:
+            never = never and not own_main
+            names -= AROUND_PAGES
         never = never or (tag not in ("html", "body") and not own_main and
                           bool(names & NEVER_TEXT or (not main and names & HEADING_AREA)))
         inside.append((main or (own_main and not never), never))
@@ -193,10 +202,26 @@ def keyed_pieces(page: Page, reference: str | None) -> Iterator[tuple[int, str,
         yield from ((slot, text, key) for slot, text in pieces)
 
 
+def around_text(skeleton: tuple[tuple[int, str], ...], texts: list[tuple[int, str]], content: frozenset[int]) -> frozenset[int]:
+    """Slots around most of a page's varying text, if their names leave next to nothing of it as content."""
+    within = [0] * len(skeleton)
+    for slot, text in texts:
+        within[slot] += len(text.strip())
+    kept = sum([within[slot] for slot in content])
+    for slot in range(len(skeleton) - 1, 0, -1):
+        within[skeleton[slot][0]] += within[slot]
+    if within[0] <= 4 * kept:
+        return frozenset()
+    return frozenset(slot for slot, n in enumerate(within) if n > max(4 * kept, within[0] / 2))
+
+
 def main_text(page: Page, reference: str | None, template: set[int]) -> str:
+    pieces = list(keyed_pieces(page, reference if template else None))
     content = content_slots(page.skeleton)
-    kept = [(text, key) for slot, text, key in keyed_pieces(page, reference if template else None)
-            if slot < 0 or slot in content]
+    varies = [(slot, text) for slot, text, key in pieces if slot >= 0 and (key is None or key not in template)]
+    if around := around_text(page.skeleton, varies, content):
+        content = content_slots(page.skeleton, around)
+    kept = [(text, key) for slot, text, key in pieces if slot < 0 or slot in content]
     varying = " ".join("".join([text for text, key in kept if key is None or key not in template]).split())
     # Pages that are all alike have no varying slot; then nothing tells template from content.
     return varying or " ".join("".join([text for text, _ in kept]).split())

@@ -215,6 +215,16 @@ def test_main_text_without_names_or_template(spark):
     assert got[3] == "Story 3 One bold 3 & two 3" and got[20] == "Story 20 One bold 20 & two 20 Read our paper" and got[21] == ""
 
 
+def test_elements_around_the_whole_page_do_not_hide_its_text():
+    story = "<p>A long story about the sea.</p><p>It goes on and on for a while.</p>"
+    side = "<div class='sidebar'>Other things</div><nav>Home News</nav>"
+    for page in (f"<body><form id='page'><div>{story}</div>{side}</form></body>", f"<div class='has-sidebar'><div>{story}</div>{side}</div>",
+                 f"<div class='widget-container'><article>{story}</article>{side}</div>"):
+        assert wrapper.main_text(wrapper.parse_page(page), None, set()) == "A long story about the sea. It goes on and on for a while."
+    assert wrapper.main_text(wrapper.parse_page(f"<p>Short text.</p><div class='sidebar'>{story}</div><nav>{story}</nav>"), None, set()) != ""
+    assert wrapper.main_text(wrapper.parse_page(f"<nav>{story}</nav>"), None, set()) == ""
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     rows = [(f"f{i % 3}", i, "x" * 1000 * (i % 400)) for i in range(600)] + [("f0", 9999, None)]
     first = spark.createDataFrame(rows, "file string, place long, record string")
