@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import on_driver, read_table, stored
+from keelson.llm.tables import numbered_rows, on_driver, read_table, stored
 from keelson.llm.words import WordTable
 
 WINDOW_WORDS = 8
@@ -25,6 +25,8 @@ LEAST_COVERAGE = 0.5
 LEAST_CONSISTENCY = 0.8
 # Windows need this many ordinary words; the rest may be placeholders.
 LEAST_LITERALS = 4
+# Items without a template window are evidence of a leak from this many words (a power of two) on, and while this few documents hold them.
+LEAST_PHRASE_WORDS, COMMON_DOCUMENTS = 4, 20
 # Size of the filter that tells which windows can be a benchmark's: fixed, whatever the benchmark's size.
 FILTER_BITS = 22
 # Words put in or left out shift what follows; windows shifted by up to this many words more or less are one place.
@@ -227,15 +229,19 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFra
     """The rows of ``docs`` that hold no benchmark passage, all columns unchanged.
 
     Rows are told apart by a number stored with them, as ids may be missing or
-    repeated.
+    repeated.  An item that is only found word for word (see ``benchmark_passages``)
+    says little if its words are common: it removes nothing if it has fewer than
+    ``LEAST_PHRASE_WORDS`` words, or if it is in more than ``COMMON_DOCUMENTS``
+    documents and in more than one of a thousand.
     """
-    row = "row_number"
-    while row in {c.lower() for c in docs.columns}:
-        row += "_"
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    held = benchmark_passages(numbered.select(F.col(row).alias("doc_id"), "text"), benchmark)
-    held = stored(held.select(F.col("doc_id").alias(row)).distinct(), "contaminated")
-    return numbered.join(held, row, "left_anti").drop(row)
+    numbered, row = numbered_rows(docs)
+    held = stored(benchmark_passages(numbered.select(F.col(row).alias("doc_id"), "text"), benchmark), "passages")
+    phrases = (windows(benchmark.select(F.col("item_id").cast("long").alias("key"), "text"), WINDOW_WORDS).where("span > 0")
+               .groupBy(F.col("key").alias("item_id")).agg(F.max("span").alias("span")))
+    most = max(COMMON_DOCUMENTS, numbered.count() // 1000)
+    common = held.join(phrases, "item_id").groupBy("item_id", "span").count().where((F.col("span") < LEAST_PHRASE_WORDS) | (F.col("count") > most))
+    leaked = stored(held.join(common, "item_id", "left_anti").select(F.col("doc_id").alias(row)).distinct(), "contaminated")
+    return numbered.join(leaked, row, "left_anti").drop(row)
 
 
 def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
-from keelson.llm.tables import read_table, stored
+from keelson.llm.tables import numbered_rows, read_table, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -212,18 +212,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group, all columns unchanged: the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id can't be named, and all stay.
+    Rows are told apart by a number stored with them, as ids may be missing or
+    repeated: different texts of one id are judged on their own, and a row without
+    an id stays only if no other row of its group has one.
     """
-    groups = stored(near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id IS NOT NULL"), "groups")
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    numbered, row = numbered_rows(docs)
+    groups = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_bits)
+    ids = numbered.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    kept = groups.join(ids, F.col("doc_id") == F.col("row")).groupBy("component_id").agg(first.alias(row)).select(row)
+    return numbered.join(stored(kept, "kept-rows"), row, "left_semi").drop(row)
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

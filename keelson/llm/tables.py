@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.session import new_work_dir
 
@@ -19,6 +20,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(df: DataFrame) -> tuple[DataFrame, str]:
+    """The table stored with a number for every row, and the name of that column, which no other one has."""
+    name = "row_number"
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
