@@ -22,6 +22,7 @@ from keelson.operators.joins import same_rows
 from keelson.sources import files
 from keelson.sources.csv_io import csv_file_paths, read_header, scan_csv, scan_csv_strings
 from keelson.sources.inference import infer_many, infer_types, schema_ddl
+from keelson.sources.records import has_line_breaks
 
 
 log = logging.getLogger(__name__)
@@ -41,9 +42,9 @@ def file_ordinal(df: DataFrame, name: str = "ordinal") -> DataFrame:
     split is read by one task in file order, so a row's index inside its split
     is its ``monotonically_increasing_id`` minus the split's smallest one; the
     rows of earlier splits of the same file are added from a small per-split
-    count table.
+    count table.  Multi-line scans give that index themselves, as ``place``.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = df.withColumnRenamed("place", "_mid") if "place" in df.columns else df.withColumn("_mid", F.monotonically_increasing_id())
     blocks = tagged.groupBy("file_path", "file_block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +56,7 @@ def file_ordinal(df: DataFrame, name: str = "ordinal") -> DataFrame:
 
 def scan_with_ordinal(spark: SparkSession, path: str, schema: str, columns: Sequence[str]) -> DataFrame:
     """A CSV file read with a declared schema plus its 1-based row ordinal."""
-    rows = scan_csv(spark, path, schema, with_metadata=True)
+    rows = scan_csv(spark, path, schema, with_metadata=True, multi_line=has_line_breaks(spark, path))
     return file_ordinal(rows).select("ordinal", *columns)
 
 
@@ -66,7 +67,7 @@ def infer_csv_schema(spark: SparkSession, path: str, text_columns: Sequence[str]
     header = read_header(spark, path)
     if header is None:
         raise LoadError(f"{path} is empty")
-    return infer_types(scan_csv_strings(spark, path, header), text_columns)
+    return infer_types(scan_csv_strings(spark, path, header, has_line_breaks(spark, path)), text_columns)
 
 
 def infer_files(spark: SparkSession, paths: Sequence[tuple[str, str]],
@@ -77,10 +78,25 @@ def infer_files(spark: SparkSession, paths: Sequence[tuple[str, str]],
         header = read_header(spark, path)
         if header is None:
             raise LoadError(f"{path} is empty")
-        tables[table] = scan_csv_strings(spark, path, header)
+        tables[table] = scan_csv_strings(spark, path, header, has_line_breaks(spark, path))
     return infer_many(tables, text_columns)
 
 
+def infer_readable(spark: SparkSession, paths: Sequence[tuple[str, str]],
+                   text_columns: Sequence[str] = ("cpf",)) -> dict[str, list[dict]]:
+    """Like ``infer_files``, without the files that are empty or broken."""
+    filled = [(table, path) for table, path in paths if read_header(spark, path) is not None]
+    if not filled:
+        return {}
+    try:
+        return infer_files(spark, filled, text_columns)
+    except (PySparkException, Py4JJavaError) as err:
+        if len(filled) == 1:
+            log.warning("no types for %s: %s", filled[0][1], err)
+            return {}
+        return {table: entries for one in filled for table, entries in infer_readable(spark, [one], text_columns).items()}
+
+
 def infer_directory(spark: SparkSession, folder: str, schema_path: str | None = None,
                     text_columns: Sequence[str] = ("cpf",)) -> DataFrame:
     """Inferred type of every column of every CSV file in ``folder``; saved when ``schema_path`` is given."""
@@ -142,13 +158,12 @@ def _schema_of(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def header_checked_load(spark: SparkSession, path: str, warehouse: str, table: str,
-                        multi_line: bool = False) -> int:
+def header_checked_load(spark: SparkSession, path: str, warehouse: str, table: str) -> int:
     """Load a CSV file into an existing empty table whose columns equal the header exactly.
 
     Rejects an empty file, a missing table, a non-empty table and any header
     differing in a name, letter case or order -- all before writing.  Returns
-    the number of rows loaded.  ``multi_line`` allows line breaks in quoted text.
+    the number of rows loaded.  Quoted text may hold line breaks.
     """
     header = read_header(spark, path)
     if header is None:
@@ -158,7 +173,7 @@ def header_checked_load(spark: SparkSession, path: str, warehouse: str, table: s
         raise LoadError(f"header {header} does not match table columns {target.columns}")
     if not target.limit(1).isEmpty():
         raise LoadError(f"table {table} is not empty; resume the load instead")
-    rows = scan_csv(spark, path, _schema_of(target), multi_line=multi_line)
+    rows = scan_csv(spark, path, _schema_of(target), multi_line=has_line_breaks(spark, path))
     n = rows.count()
     rows.write.mode("append").parquet(f"{warehouse}/{table}")
     return n
@@ -197,16 +212,17 @@ def load_directory(spark: SparkSession, folder: str, warehouse: str, schema_path
                    text_columns: Sequence[str] = ("cpf",)) -> DataFrame:
     """Load every CSV file of ``folder`` into ``warehouse``, in file-name order.
 
-    Infers and saves schemas when none are saved, creates missing tables, then
+    Infers and saves the schemas that are not saved yet, creates missing tables, then
     loads each file fully into an empty table or resumes a non-empty one.  The
     first failing file stops the job; earlier tables stay loaded and later
-    files are not touched.  Returns one report row per file attempted.
+    files are not touched.  A file whose types can't be inferred, such as an empty
+    one, fails when its turn comes.  Returns one report row per file attempted.
     """
     schema_path = schema_path or f"{warehouse}/_inferred_schemas"
     paths = csv_file_paths(spark, folder)
-    schemas = load_schemas(spark, schema_path)
-    if schemas is None:
-        schemas = infer_files(spark, paths, text_columns)
+    schemas = load_schemas(spark, schema_path) or {}
+    if fresh := infer_readable(spark, [p for p in paths if p[0] not in schemas], text_columns):
+        schemas |= fresh
         save_schemas(spark, schemas, schema_path)
     create_missing_tables(spark, {t: e for t, e in schemas.items() if any(t == p for p, _ in paths)}, warehouse)
     report = []
@@ -229,6 +245,30 @@ def load_directory(spark: SparkSession, folder: str, warehouse: str, schema_path
                                          "rows_added bigint, rows_in_table bigint")
 
 
+def loaded_content(spark: SparkSession, report: DataFrame, warehouse: str) -> DataFrame:
+    """A load report with totals that show whether texts and times came through.
+
+    ``line_feeds`` counts those in all text columns of the table, ``clock_seconds``
+    adds up the whole seconds since midnight of all its timestamps.
+    """
+    rows = []
+    for r in report.collect():
+        totals = (0, 0)
+        if table_exists(spark, warehouse, r["table_name"]):
+            table = spark.read.parquet(f"{warehouse}/{r['table_name']}")
+            zero = F.lit(0).cast("bigint")
+            feeds, seconds = zero, zero
+            for name, kind in table.dtypes:
+                value = F.col(f"`{name}`")
+                if kind == "string":
+                    feeds += F.coalesce(F.length(value) - F.length(F.translate(value, "\n", "")), zero)
+                elif kind == "timestamp_ntz":
+                    seconds += F.coalesce(F.hour(value) * 3600 + F.minute(value) * 60 + F.second(value), zero)
+            totals = tuple(table.agg(F.coalesce(F.sum(feeds), zero), F.coalesce(F.sum(seconds), zero)).first())
+        rows.append((r["table_name"], r["status"], r["rows_in_table"] or 0, *totals))
+    return spark.createDataFrame(rows, "table_name string, status string, rows_in_table bigint, line_feeds bigint, clock_seconds bigint")
+
+
 # ---------------------------------------------------------------- merges
 
 def insert_if_absent(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:

@@ -77,5 +77,5 @@ def test_a_date_in_another_form_leaves_the_table_unchanged(spark, tmp_path, valu
     (tmp_path / "a.csv").write_text(f'id,day\n1,2022-03-05\n2,{value}\n')
     spark.createDataFrame([], "id int, day timestamp_ntz").write.parquet(str(tmp_path / "a"))
     with pytest.raises(Exception):
-        loading.header_checked_load(spark, str(tmp_path / "a.csv"), str(tmp_path), "a", multi_line=True)
+        loading.header_checked_load(spark, str(tmp_path / "a.csv"), str(tmp_path), "a")
     assert spark.read.parquet(str(tmp_path / "a")).count() == 0
