@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import json
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from keelson.llm.tables import read_table, stored
 from keelson.llm.url_rules import host_and_path
 
-# A text is part of the template if it stands in the same slot on this share of a host's pages,
-# and the host has enough pages to tell.
+# A text is part of the template if it stands in the same slot with this share of a host's articles,
+# and the host has enough pages, and enough different articles on them, to tell.
 TEMPLATE_SHARE = 0.8
-LEAST_PAGES = 10
+LEAST_PAGES, LEAST_ARTICLES, ARTICLE_SHARE = 10, 3, 0.2
+DRAWS = 5
 # Elements nested deeper belong to their ancestor's slot at this depth.
-DEEPEST = 60
+DEEPEST = 250
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -45,6 +47,10 @@ signup search widget pagination pager copyright complementary contentinfo alert
 # Of these, the ones that an element around the whole page may carry too, such as "has-sidebar".
 AROUND_PAGES = frozenset("""form sidebar widget banner search share sharing social toolbar topbar notice notices alert modal
 popup overlay""".split())
+# Words that go with them in a class name, as in "ad-slot".  Within an article other words may turn the meaning: "social-science".
+FILLERS = frozenset("""area bar block body bottom box button buttons container content group head inner item items left link links list
+outer panel post posts right row section slot text title top unit wrap wrapper""".split())
+UNWANTED = "!"
 HEADING_AREA = frozenset(["header", "masthead", "banner"])
 MAIN = frozenset(["article", "main"])
 
@@ -61,8 +67,10 @@ class Page(NamedTuple):
 
 @lru_cache(100_000)
 def label_of(tag: str, attributes: str) -> str:
-    words = " ".join(x for found in NAMES.findall(attributes) for x in found).lower()
-    return " ".join([tag, *dict.fromkeys(re.split(r"[^a-z]+", words))]).strip() if words else tag
+    """Tag and words of an element's names, and ``UNWANTED`` if one name as a whole says that it holds no text of the article."""
+    names = [set(re.findall("[a-z]+", name)) for found in NAMES.findall(attributes) for x in found for name in x.lower().split()]
+    unwanted = any(words & NEVER_TEXT and words <= NEVER_TEXT | FILLERS for words in names)
+    return " ".join([tag, *sorted(set().union(*names)), *[UNWANTED] * unwanted])
 
 
 def parse_page(source: str) -> Page:
@@ -96,6 +104,8 @@ def parse_page(source: str) -> Page:
         if tag in VOID:
             continue
         if tag in UNREAD:
+            if (found[3] or found[6] or "").endswith("/"):
+                continue
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
             at = close.end() if close else len(source)
             continue
@@ -132,6 +142,8 @@ def content_slots(skeleton: tuple[tuple[int, str], ...], around: frozenset[int]
         names = set(label.split())
         tag = label.partition(" ")[0]
         own_main = bool(names & MAIN) and not names & {"comment", "comments"}
+        if main:
+            names = {tag} | (names & NEVER_TEXT if UNWANTED in names else set())
         if slot in around:
             never = never and not own_main
             names -= AROUND_PAGES
@@ -154,25 +166,51 @@ def aligned(page: tuple[tuple[int, str], ...], reference: tuple[tuple[int, str],
             if parent >= 0:
                 own[parent].append(slot)
 
-    def table(a: int, b: int) -> list[list[int]]:
-        rows = [[0] * (len(children[1][b]) + 1)]
-        for x in children[0][a]:
+    # Equal subtrees have one number, whichever tree they are in.
+    numbers: dict[tuple, int] = {}
+    shapes, sizes = [[0] * len(page), [0] * len(reference)], [1] * len(page)
+    for own, tree, shape in zip(children, (page, reference), shapes):
+        for slot in range(len(tree) - 1, -1, -1):
+            shape[slot] = numbers.setdefault((tree[slot][1], *(shape[child] for child in own[slot])), len(numbers))
+    for slot in range(len(page) - 1, 0, -1):
+        sizes[page[slot][0]] += sizes[slot]
+
+    def split(a: int, b: int) -> tuple[list[tuple[int, int]], list[int], list[int]]:
+        """Equal children at both ends, which match each other, and the rest of both lists in between."""
+        left, right = children[0][a], children[1][b]
+        most, first = min(len(left), len(right)), 0
+        while first < most and shapes[0][left[first]] == shapes[1][right[first]]:
+            first += 1
+        last = 0
+        while last < most - first and shapes[0][left[-1 - last]] == shapes[1][right[-1 - last]]:
+            last += 1
+        equal = [*zip(left[:first], right[:first]), *zip(left[len(left) - last:], right[len(right) - last:])]
+        return equal, left[first:len(left) - last], right[first:len(right) - last]
+
+    def table(left: list[int], right: list[int]) -> list[list[int]]:
+        rows = [[0] * (len(right) + 1)]
+        for x in left if right else []:
             row = [0]
-            for j, y in enumerate(children[1][b]):
+            for j, y in enumerate(right):
                 row.append(max(row[j], rows[-1][j + 1], rows[-1][j] + size(x, y)))
             rows.append(row)
         return rows
 
     @cache
     def size(a: int, b: int) -> int:
-        return 1 + table(a, b)[-1][-1] if page[a][1] == reference[b][1] else 0
+        if page[a][1] != reference[b][1]:
+            return 0
+        equal, left, right = split(a, b)
+        return 1 + sum(sizes[x] for x, _ in equal) + table(left, right)[-1][-1]
 
     matched, open_ = {}, [(0, 0)]
     while open_:
         a, b = open_.pop()
         matched[a] = b
-        rows = table(a, b)
-        i, j = len(children[0][a]), len(children[1][b])
+        equal, left, right = split(a, b)
+        open_ += equal
+        rows = table(left, right)
+        i, j = len(rows) - 1, len(right)
         while i and j:
             if rows[i][j] == rows[i - 1][j]:
                 i -= 1
@@ -180,7 +218,7 @@ def aligned(page: tuple[tuple[int, str], ...], reference: tuple[tuple[int, str],
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                open_.append((children[0][a][i], children[1][b][j]))
+                open_.append((left[i], right[j]))
     return matched
 
 
@@ -227,33 +265,55 @@ def main_text(page: Page, reference: str | None, template: set[int]) -> str:
     return varying or " ".join("".join([text for text, _ in kept]).split())
 
 
+def article_key(page: Page, draw: int) -> int:
+    """A number that near copies of an article share: the hash of one of its texts.
+
+    The hashes decide which text it is, longer ones being likelier, so pages agree
+    as often as they have their text in common.
+    """
+    content = content_slots(page.skeleton)
+    texts = {text.strip() for slot, text in page.pieces if slot in content} - {""}
+    hashes = [(xxhash.xxh64_intdigest(text.encode(errors="replace"), draw), len(text)) for text in texts]
+    return min(hashes, key=lambda x: -math.log((x[0] + 1) / 2**64) / x[1], default=(0, 0))[0] >> 1
+
+
 def host_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``(host, reference, template)`` of ``pages(host, html)``.
 
     The reference is the host's commonest page structure.  All pages are aligned
-    with it; texts that stay the same in their slot on most pages are template.
+    with it; texts that stay the same in their slot with most articles are template.
+    An article counts once, however many near copies of its page the host has.
     """
-    def structures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
-            seen.update((host, parse_page(source).skeleton) for host, source in zip(batch["host"], batch["html"]))
-        yield pd.DataFrame([(host, json.dumps(skeleton), n) for (host, skeleton), n in seen.items()],
-                           columns=["host", "skeleton", "n"])
+            for host, source in zip(batch["host"], batch["html"]):
+                page = parse_page(source)
+                seen[host, page.skeleton, None, None] += 1
+                seen.update((host, None, draw, article_key(page, draw)) for draw in range(DRAWS))
+        yield pd.DataFrame([(host, skeleton and json.dumps(skeleton), draw, article, n) for (host, skeleton, draw, article), n in seen.items()],
+                           columns=["host", "skeleton", "draw", "article", "n"]).astype({"draw": "Int32", "article": "Int64"})
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
         for batch in batches:
-            for host, source, reference in zip(batch["host"], batch["html"], batch["reference"]):
-                keys = {key for _, _, key in keyed_pieces(parse_page(source), reference)} - {None}
-                seen.update((host, key) for key in keys)
-        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["host", "key", "n"])
-
-    counted = pages.mapInPandas(structures, "host string, skeleton string, n long").groupBy("host", "skeleton").agg(F.sum("n").alias("n"))
-    hosts = stored(counted.groupBy("host").agg(F.sum("n").alias("pages"), F.max_by("skeleton", F.struct("n", "skeleton")).alias("reference"))
-                   .where(F.col("pages") >= least_pages), "page-structures")
-    texts = pages.join(hosts.drop("pages"), "host").mapInPandas(repeated, "host string, key long, n long")
-    constant = (texts.groupBy("host", "key").agg(F.sum("n").alias("n")).join(hosts, "host")
-                .where(F.col("n") >= share * F.col("pages")).groupBy("host").agg(F.collect_list("key").alias("template")))
+            seen = set()
+            for host, source, reference, draw in zip(batch["host"], batch["html"], batch["reference"], batch["draw"]):
+                page = parse_page(source)
+                article = article_key(page, draw)
+                seen |= {(host, key, article) for _, _, key in keyed_pieces(page, reference) if key is not None}
+            yield pd.DataFrame(list(seen), columns=["host", "key", "article"])
+
+    described = stored(pages.mapInPandas(describe, "host string, skeleton string, draw int, article long, n long"), "page-structures")
+    structures = (described.where("skeleton IS NOT NULL").groupBy("host", "skeleton").agg(F.sum("n").alias("n"))
+                  .groupBy("host").agg(F.sum("n").alias("pages"), F.max_by("skeleton", F.struct("n", "skeleton")).alias("reference")))
+    # A text that all pages have may decide one draw, so the draw that tells most articles apart counts.
+    articles = (described.where("draw IS NOT NULL").select("host", "draw", "article").distinct().groupBy("host", "draw").count()
+                .groupBy("host").agg(F.max("count").alias("articles"), F.max_by("draw", "count").alias("draw")))
+    hosts = stored(structures.join(articles, "host").where(
+        (F.col("pages") >= least_pages) & (F.col("articles") >= F.greatest(F.lit(LEAST_ARTICLES), ARTICLE_SHARE * F.col("pages")))), "hosts")
+    texts = pages.join(hosts.select("host", "reference", "draw"), "host").mapInPandas(repeated, "host string, key long, article long").distinct()
+    constant = (texts.groupBy("host", "key").agg(F.count("*").alias("n")).join(hosts, "host")
+                .where(F.col("n") >= share * F.col("articles")).groupBy("host").agg(F.collect_list("key").alias("template")))
     return hosts.join(constant, "host").select("host", "reference", "template")
 
 
