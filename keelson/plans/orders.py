@@ -6,9 +6,11 @@ per id, the version with the largest ``updated_at``.  Merging is an upsert
 that keeps the later version, so it is order-independent and idempotent:
 merging the same rows again changes nothing.
 
-The stored table is split into buckets of ids.  An upsert writes the buckets it
-touches to a new folder ``v=N``; the table is the newest complete copy of every
-bucket, so readers never see half an upsert and a failed one leaves no trace.
+The stored table is a list of runs.  An upsert writes its rows as a new run ``v=N``
+and takes in the runs before it only while they are about as small, so a small
+batch writes little and the number of runs grows with the logarithm of the table.
+Readers merge the runs.  A run counts once it is complete, so readers never see
+half an upsert and a failed one leaves no trace.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from keelson.session import new_work_dir
 from keelson.sources import files
 from keelson.sources.tables import ORDER_COLUMNS_DDL, SHOP_ORDERS, read_table
 
-# Stored tables are read by these buckets, so the number must never change.
-ORDER_BUCKETS = 64
+# An upsert takes in the run before it if that holds at most this many times the rows gathered so far.
+MERGE_RATIO = 2
 
 
 def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
@@ -39,45 +41,60 @@ def complete_versions(spark: SparkSession, folder: str) -> list[str]:
             if e.name.startswith("v=") and files.exists(spark, f"{e.path}/_SUCCESS")]
 
 
+def run_numbers(path: str) -> tuple[int, int]:
+    """Number of a version folder, and of the oldest one whose rows it took in."""
+    number, _, first = path.rpartition("/v=")[2].partition("-")
+    return int(number), int(first or number)
+
+
 def next_version(spark: SparkSession, folder: str) -> str:
     """A new ``v=N`` folder, later than all others, incomplete ones included."""
-    taken = [e.name for e in files.list_dir(spark, folder) if e.name.startswith("v=")] if files.exists(spark, folder) else []
-    return f"{folder}/v={int(taken[-1][2:]) + 1 if taken else 0:012d}"
+    taken = [e.path for e in files.list_dir(spark, folder) if e.name.startswith("v=")] if files.exists(spark, folder) else []
+    return f"{folder}/v={run_numbers(taken[-1])[0] + 1 if taken else 0:012d}"
 
 
-def bucket_paths(spark: SparkSession, table: str) -> dict[str, str]:
-    """The newest complete copy of each bucket, by folder name."""
-    return {e.name: e.path for version in complete_versions(spark, table)
-            for e in files.list_dir(spark, version) if e.name.startswith("bucket=")}
+def live_runs(spark: SparkSession, table: str) -> list[str]:
+    """The runs that make up the stored table, newest first: those that no later run took in."""
+    live: list[str] = []
+    for path in reversed(complete_versions(spark, table)):
+        if not live or run_numbers(path)[0] < run_numbers(live[-1])[1]:
+            live.append(path)
+    return live
 
 
-def _read_buckets(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], ORDER_COLUMNS_DDL)
-    return spark.read.schema(ORDER_COLUMNS_DDL).parquet(*paths)
+def stored_versions(spark: SparkSession, runs: list[str]) -> DataFrame:
+    """All rows of some runs; an order may have a version in each."""
+    empty = spark.createDataFrame([], ORDER_COLUMNS_DDL)
+    return spark.read.schema(ORDER_COLUMNS_DDL).parquet(*runs).select(empty.columns) if runs else empty
 
 
 def current_orders_table(spark: SparkSession, table: str) -> DataFrame:
     """One row per order id of the stored table: its latest version."""
-    return _read_buckets(spark, list(bucket_paths(spark, table).values()))
+    runs = live_runs(spark, table)
+    rows = stored_versions(spark, runs)
+    return latest_versions(rows) if len(runs) > 1 else rows
 
 
 def upsert_orders(batch: DataFrame, table: str) -> str | None:
     """Upsert exported order rows into the stored table, which is created if missing.
 
-    Only the buckets of the batch's ids are read and written again.  Returns
-    the folder of the new bucket copies, or ``None`` for an empty batch.
+    Returns the folder of the new run, or ``None`` for an empty batch.
     """
     spark = batch.sparkSession
-    bucket = F.pmod(F.hash("id"), F.lit(ORDER_BUCKETS))
-    touched = {f"bucket={r[0]}" for r in batch.select(bucket).distinct().collect()}
-    if not touched:
+    rows = batch.count()
+    if not rows:
         return None
-    stored = _read_buckets(spark, [path for name, path in bucket_paths(spark, table).items() if name in touched])
+    merged: list[str] = []
+    for run in live_runs(spark, table):
+        size = spark.read.parquet(run).count()
+        if size > MERGE_RATIO * rows:
+            break
+        merged.append(run)
+        rows += size
     target = next_version(spark, table)
-    # Rebalancing splits buckets that are too large for one task and joins small ones.
-    (upsert_latest(stored, batch).withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
-     .write.partitionBy("bucket").parquet(target))
+    if merged:
+        target += f"-{run_numbers(merged[-1])[1]:012d}"
+    upsert_latest(stored_versions(spark, merged), batch.select(stored_versions(spark, []).columns)).write.parquet(target)
     return target
 
 

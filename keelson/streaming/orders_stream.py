@@ -2,9 +2,9 @@
 
 Order export rows arrive in any order: repeated copies, older versions after
 newer ones, orders placed months before they are exported.  Each micro-batch is
-upserted into the current-orders table ``<out>/orders``; then the daily sales of
-the order buckets it touched are worked out anew from that table and written,
-with those of all other buckets, as the next version of ``<out>/daily``.
+upserted into the current-orders table ``<out>/orders``, which writes about as many
+rows as the batch has; then the daily sales are summed up from that table and
+written as the next version of ``<out>/daily``.
 
 Both steps give the same result when a batch is repeated after a failure, so a
 restart neither loses nor double counts rows.  No watermark is used: late rows
@@ -16,16 +16,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.plans import orders
+from keelson.plans.sales import daily_sales
 from keelson.sources import files
 from keelson.sources.tables import ORDER_COLUMNS_DDL
 
 STORE_CHANNEL = "pos"
-# One row per day and order bucket: small, whatever the number of orders.
-DAILY_SCHEMA = "bucket int, sales_date date, sales_amount decimal(18,2)"
+DAILY_SCHEMA = "sales_date date, sales_amount decimal(18,2)"
 
 
 def order_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,29 +33,18 @@ def order_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
             .parquet(source_dir))
 
 
-def _daily_parts(spark: SparkSession, out_dir: str) -> DataFrame:
-    versions = orders.complete_versions(spark, f"{out_dir}/daily")
-    return spark.read.schema(DAILY_SCHEMA).parquet(versions[-1]) if versions else spark.createDataFrame([], DAILY_SCHEMA)
-
-
-def _update_daily_sales(spark: SparkSession, out_dir: str, changed: str, channel: str) -> str:
-    """Write the next version of the daily sales after the order buckets in ``changed`` were written."""
-    buckets = [int(e.name.partition("=")[2]) for e in files.list_dir(spark, changed) if e.name.startswith("bucket=")]
-    amount = F.coalesce("total", F.lit(0).cast("decimal(18,2)"))
-    sales = (spark.read.schema(f"{ORDER_COLUMNS_DDL}, bucket int").parquet(changed).filter(F.col("channel") == channel)
-             .groupBy("bucket", F.to_date("placed_at").alias("sales_date"))
-             .agg(F.sum(amount).cast("decimal(18,2)").alias("sales_amount")))
+def _update_daily_sales(spark: SparkSession, out_dir: str, channel: str) -> str:
+    """Write the next version of the daily sales from the stored orders."""
+    rows = orders.stored_versions(spark, orders.live_runs(spark, f"{out_dir}/orders"))
     target = orders.next_version(spark, f"{out_dir}/daily")
-    (_daily_parts(spark, out_dir).filter(~F.col("bucket").isin(buckets)).unionByName(sales)
-     .coalesce(1).write.parquet(target))
+    daily_sales(rows, channel).coalesce(1).write.parquet(target)
     return target
 
 
 def _in_use(spark: SparkSession, out_dir: str) -> set[str]:
     """Version folders under ``out_dir`` that the current tables are read from."""
-    buckets = orders.bucket_paths(spark, f"{out_dir}/orders").values()
-    daily = orders.complete_versions(spark, f"{out_dir}/daily")[-1:]
-    return {f"orders/{path.split('/')[-2]}" for path in buckets} | {f"daily/{path.split('/')[-1]}" for path in daily}
+    used = orders.live_runs(spark, f"{out_dir}/orders") + orders.complete_versions(spark, f"{out_dir}/daily")[-1:]
+    return {"/".join(path.split("/")[-2:]) for path in used}
 
 
 def _batch_writer(out_dir: str, channel: str) -> Callable[[DataFrame, int], None]:
@@ -70,7 +58,7 @@ def _batch_writer(out_dir: str, channel: str) -> Callable[[DataFrame, int], None
             written.discard(folder)
         changed = orders.upsert_orders(batch, f"{out_dir}/orders")
         if changed:
-            daily = _update_daily_sales(spark, out_dir, changed, channel)
+            daily = _update_daily_sales(spark, out_dir, channel)
             written.update(path.removeprefix(f"{out_dir}/") for path in (changed, daily))
     return write
 
@@ -97,5 +85,5 @@ def current_orders_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Daily store sales as of the last completed micro-batch."""
-    return (_daily_parts(spark, out_dir).groupBy("sales_date")
-            .agg(F.sum("sales_amount").cast("decimal(18,2)").alias("sales_amount")))
+    versions = orders.complete_versions(spark, f"{out_dir}/daily")
+    return spark.read.schema(DAILY_SCHEMA).parquet(versions[-1]) if versions else spark.createDataFrame([], DAILY_SCHEMA)

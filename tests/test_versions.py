@@ -5,7 +5,7 @@ import random
 from decimal import Decimal
 
 from keelson.operators.versions import current_orders
-from keelson.plans.orders import current_orders_table, upsert_latest, upsert_orders
+from keelson.plans.orders import current_orders_table, live_runs, upsert_latest, upsert_orders
 from keelson.session import new_work_dir
 from tests.test_customers import ORDER_SCHEMA
 
@@ -68,3 +68,17 @@ def test_stored_orders_stay_unchanged_by_reruns_and_failed_upserts(spark):
     assert _as_set(current_orders_table(spark, table)) == full
     upsert_orders(spark.createDataFrame(rows[:3], ORDER_SCHEMA), table)
     assert _as_set(current_orders_table(spark, table)) == full
+
+
+def test_small_batches_write_about_their_own_size(spark):
+    table, day = new_work_dir(spark, "test-runs"), dt.datetime(2024, 1, 1)
+    row = lambda i, v: (i, f"N{i}", "pos", 1, None, 1, "paid", Decimal(v), Decimal(0), Decimal(v), day, day, day + dt.timedelta(hours=v))
+    upsert_orders(spark.createDataFrame([row(i, 0) for i in range(3_000)], ORDER_SCHEMA), table)
+    written = []
+    for v in range(1, 13):
+        run = upsert_orders(spark.createDataFrame([row(i, v) for i in range(20 * v, 20 * v + 30)], ORDER_SCHEMA), table)
+        written.append(spark.read.parquet(run).count())
+        assert len(live_runs(spark, table)) <= 5
+    assert written[0] == 30 and sum(written) < 12 * 30 * 5
+    want = {i: max([v for v in range(1, 13) if 20 * v <= i < 20 * v + 30], default=0) for i in range(3_000)}
+    assert {r.id: int(r.total) for r in current_orders_table(spark, table).collect()} == want
