@@ -14,6 +14,7 @@ while rankings use the unrounded ratio.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from keelson.sources.tables import (
     read_table,
 )
 
+log = logging.getLogger(__name__)
+
 PAID = ("paid",)
 MIN_CATEGORIES = 13
 TOP_K = 10
@@ -283,6 +286,9 @@ def customer_ticket_diversity_ranking_job(spark: SparkSession, root: str) -> Dat
 
 
 def loyal_customers_top10_job(spark: SparkSession, root: str) -> DataFrame:
+    """The loyal customers' table; how many were eligible is reported in the log, at level INFO."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("loyal customers: %s", loyal_customer_eligibility_job(spark, root).first().asDict())
     return loyal_customers_top10(*_catalogue(spark, root), read_table(spark, root, SHOPPERS))
 
 

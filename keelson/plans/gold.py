@@ -7,6 +7,7 @@ validation costs a handful of jobs rather than one job per assertion.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from keelson.sources.tables import (
     RETURN_LINES, SHOP_ORDERS, SHOPPERS, STORE_LOCATIONS, Sources, read_table,
 )
 
+log = logging.getLogger(__name__)
+
 # Gold tables in export order, with the key each one is sorted and checked by.
 GOLD_KEYS = {
     "dim_date": "date_key",
@@ -416,6 +419,9 @@ def dim_customer_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_product_job(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension; variants without a product, category or brand are reported in the log, at level INFO."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("product dimension: %s", dim_product_lookup_gaps_job(spark, root).first().asDict())
     s = Sources(spark, root)
     return dim_product(s.table(CATALOG_VARIANTS), s.table(CATALOG_PRODUCTS), s.table(CATEGORIES), s.table(BRANDS))
 
