@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -93,6 +94,28 @@ def move_over(spark: SparkSession, source: str, target: str) -> None:
     context.rename(context.makeQualified(src), context.makeQualified(dst), options)
 
 
+def joined(spark: SparkSession, parts: list[str]) -> str:
+    """Join files in order and return the path of the result; the parts may be gone afterwards.
+
+    The file system itself does it: HDFS links the blocks of the later files to
+    the first one, a local disk copies them to a new file.  Stores that can do
+    neither raise an error; write a folder of parts there.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    parts = [part for part in parts if file_size(spark, part)]
+    fs, target = _fs(spark, parts[0])
+    if is_instance_of(gateway, fs, jvm.org.apache.hadoop.fs.FilterFileSystem):
+        fs, target = fs.getRawFileSystem(), target.suffix(".joined")
+    else:
+        parts = parts[1:]
+    if parts:
+        sources = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+        for i, part in enumerate(parts):
+            sources[i] = jvm.org.apache.hadoop.fs.Path(part)
+        fs.concat(target, sources)
+    return str(target.toString())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     fs.setWriteChecksum(False)
