@@ -8,9 +8,10 @@ validation costs a handful of jobs rather than one job per assertion.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.calendar import date_key
@@ -198,37 +199,52 @@ def gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- checks
 
+def _key_uses(tables: Mapping[str, DataFrame], keys: Mapping[str, str], rules: Sequence[tuple] = ()) -> DataFrame:
+    """Per keyed table and key value: rows having it as their key, and rows referring to it under each rule.
+
+    Every table is read once and gives its key and all its references together;
+    equal values are counted before the shuffle.
+    """
+    parts = []
+    for name, table in tables.items():
+        uses = [(name, keys[name], -1)] if name in keys else []
+        uses += [(parent, column, i) for i, (child, column, parent, _) in enumerate(rules) if child == name]
+        if uses:
+            parts.append(table.select(F.inline(F.array(*[
+                F.struct(F.lit(owner).alias("owner"), F.col(column).cast("long").alias("value"), F.lit(use).alias("use"))
+                for owner, column, use in uses]))))
+    return reduce(DataFrame.unionByName, parts).groupBy("owner", "value").agg(
+        F.count_if(F.col("use") == -1).alias("as_key"),
+        *[F.count_if(F.col("use") == i).alias(f"rule_{i}") for i in range(len(rules))])
+
+
+def _total(condition: Column, count: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, count)), F.lit(0)).cast("long")
+
+
 def key_checks(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = GOLD_KEYS) -> DataFrame:
     """Per table: null keys and duplicate keys (rows - distinct non-null keys - null keys)."""
-    parts = []
-    for name, key in keys.items():
-        df = tables[name]
-        parts.append(df.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.count_if(F.col(key).isNull()).alias("null_keys"),
-            F.count_distinct(F.col(key)).alias("_distinct"),
-        ).select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
-                 F.col("null_keys").cast("long"),
-                 (F.col("_rows") - F.col("_distinct") - F.col("null_keys")).cast("long").alias("duplicate_keys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    known, as_key = F.col("value").isNotNull(), F.col("as_key")
+    totals = _key_uses(tables, keys).agg(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
+                 _total((F.col("owner") == name) & ~known, as_key).alias("null_keys"),
+                 _total((F.col("owner") == name) & known, as_key - 1).alias("duplicate_keys")).alias(name)
+        for name, key in keys.items()])
+    return totals.select(F.inline(F.array(*keys)))
 
 
 def foreign_key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Orphan references per rule; optional keys ignore nulls."""
-    parts = []
-    for child, column, parent, required in FOREIGN_KEYS:
-        if column not in tables[child].columns:
-            continue
-        counted = orphan_count(tables[child], column, tables[parent], GOLD_KEYS[parent], required)
-        parts.append(counted.select(F.lit(f"{child}.{column}").alias("rule"), F.lit(parent).alias("parent_table"),
-                                    F.lit(required).alias("required"), "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rules = [rule for rule in FOREIGN_KEYS if rule[1] in tables[rule[0]].columns]
+    parents = {parent: GOLD_KEYS[parent] for _, _, parent, _ in rules}
+    missing = F.col("value").isNull() | (F.col("as_key") == 0)
+    totals = _key_uses(tables, parents, rules).agg(*[
+        F.struct(F.lit(f"{child}.{column}").alias("rule"), F.lit(parent).alias("parent_table"),
+                 F.lit(required).alias("required"),
+                 _total(missing & (F.lit(required) | F.col("value").isNotNull()), F.col(f"rule_{i}")).alias("violations")
+                 ).alias(f"rule_{i}")
+        for i, (child, column, parent, required) in enumerate(rules)])
+    return totals.select(F.inline(F.array(*totals.columns)))
 
 
 def dim_product_reconciliation(variants: DataFrame, dim: DataFrame, tolerance: str = "0.01") -> DataFrame:
