@@ -35,21 +35,27 @@ K = 5
 BASKET_CHUNK = 256
 
 
-def interactions(shop_orders: DataFrame, order_lines: DataFrame, variants: DataFrame, products: DataFrame,
-                 statuses: Sequence[str] = PAID) -> DataFrame:
-    """Distinct (customer_id, product_id) purchase pairs; variants roll up to products.
+def purchases(shop_orders: DataFrame, order_lines: DataFrame, variants: DataFrame, products: DataFrame,
+              statuses: Sequence[str] = PAID) -> DataFrame:
+    """``(customer_id, product_id, placed_at)`` of every sold line; variants roll up to products.
 
-    Quantity and repeats do not matter; orders without a customer are ignored
-    and lines must reach an existing variant and product.
+    Orders without a customer are ignored and lines must reach an existing
+    variant and product.
     """
-    o = (current_orders(shop_orders, ["customer_id"], {"_sale": F.col("status").isin(*statuses)})
+    o = (current_orders(shop_orders, ["customer_id", "placed_at"], {"_sale": F.col("status").isin(*statuses)})
          .filter(F.col("_sale") & F.col("customer_id").isNotNull())
-         .select(F.col("id").alias("order_id"), "customer_id"))
+         .select(F.col("id").alias("order_id"), "customer_id", "placed_at"))
     lines = unique_lines(order_lines.select("id", "order_id", "product_variant_id")).drop("id")
     vp = (variants.select(F.col("id").alias("product_variant_id"), "product_id")
           .join(products.select(F.col("id").alias("product_id")), "product_id"))
     return (lines.join(vp, "product_variant_id").join(o, "order_id")
-            .select("customer_id", "product_id").distinct())
+            .select("customer_id", "product_id", "placed_at"))
+
+
+def interactions(shop_orders: DataFrame, order_lines: DataFrame, variants: DataFrame, products: DataFrame,
+                 statuses: Sequence[str] = PAID) -> DataFrame:
+    """Distinct (customer_id, product_id) purchase pairs; quantity and repeats do not matter."""
+    return purchases(shop_orders, order_lines, variants, products, statuses).select("customer_id", "product_id").distinct()
 
 
 def buyer_counts(inter: DataFrame) -> DataFrame:
@@ -181,8 +187,9 @@ def recommendations_all(inter: DataFrame, k: int = K, chunk: int = BASKET_CHUNK)
                          F.col("product_b").alias("recommended_product_id"), "similarity")
 
 
-def customer_recommendations(inter: DataFrame, products: DataFrame, k: int = K) -> DataFrame:
-    """For every customer, the ``k`` products not yet bought most similar to those bought.
+def customer_recommendations(inter: DataFrame, products: DataFrame, k: int = K,
+                             customers: DataFrame | None = None) -> DataFrame:
+    """For every customer, or those listed in ``customers``, the ``k`` products not yet bought most similar to those bought.
 
     A product's score is the sum of its similarities to the customer's products,
     rounded to nine decimals; equal scores rank by product id.  Products
@@ -194,13 +201,14 @@ def customer_recommendations(inter: DataFrame, products: DataFrame, k: int = K)
     inter = inter.checkpoint()
     pair = ["customer_id", "product_id"]
     sims = item_similarity(inter).filter(F.col("product_a") != F.col("product_b"))
-    scores = (inter.withColumnRenamed("product_id", "product_a").join(sims, "product_a")
+    wanted = inter if customers is None else inter.join(customers, "customer_id", "left_semi")
+    scores = (wanted.withColumnRenamed("product_id", "product_a").join(sims, "product_a")
               .groupBy("customer_id", F.col("product_b").alias("product_id"))
               .agg(F.round(F.sum("similarity"), 9).alias("score")))
     best_first = [F.col("score").desc(), F.col("product_id").asc()]
     found = top_k_per_group(scores.filter(F.col("score") > 0).join(inter, pair, "left_anti"),
                             ["customer_id"], best_first, k).drop("rank").checkpoint()
-    short = (inter.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
+    short = (wanted.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
              .join(found.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_found")), "customer_id", "left")
              .fillna(0, ["_found"]).filter(F.col("_found") < k))
     catalogue = global_positions(inter.select("product_id").distinct(), [F.col("product_id")], "_position")
@@ -214,6 +222,54 @@ def customer_recommendations(inter: DataFrame, products: DataFrame, k: int = K)
                     "recommended_product_name", "score"))
 
 
+def popular_products(inter: DataFrame, customers: DataFrame, k: int = K) -> DataFrame:
+    """For every listed customer, the ``k`` products with most buyers that the customer hasn't bought.
+
+    Whoever bought ``b`` products finds them among the ``b + k`` most popular.
+    """
+    pair = ["customer_id", "product_id"]
+    ranked = global_positions(buyer_counts(inter), [F.col("buyers").desc(), F.col("product_id")], "_position")
+    reach = (inter.join(customers, "customer_id", "left_semi").groupBy("customer_id")
+             .agg((F.count(F.lit(1)) + k).cast("int").alias("_reach")))
+    candidates = (reach.select("customer_id", F.explode(F.sequence(F.lit(1), "_reach")).alias("_position"))
+                  .join(ranked, "_position").join(inter, pair, "left_anti"))
+    return top_k_per_group(candidates, ["customer_id"], [F.col("_position")], k).select(*pair, "rank")
+
+
+def recommendation_holdout_test(bought: DataFrame, products: DataFrame, split: str = "2026-01-01",
+                                end: str = "2026-04-01", k: int = K) -> DataFrame:
+    """How often recommendations made on ``split`` name what customers first buy before ``end``.
+
+    One row for the similarity of products and one for their mere popularity.
+    Both see only what was bought before ``split``; the customers tested are
+    those who bought something then and something new later.
+    """
+    checkpoint_root(bought.sparkSession)
+    first = (bought.filter(F.col("placed_at") < F.lit(end).cast("timestamp_ntz"))
+             .groupBy("customer_id", "product_id").agg(F.min("placed_at").alias("_first"))
+             .select("customer_id", "product_id", (F.col("_first") < F.lit(split).cast("timestamp_ntz")).alias("_known"))
+             .checkpoint())
+    known = first.filter("_known").drop("_known")
+    new = first.filter("NOT _known").drop("_known").join(known, "customer_id", "left_semi").checkpoint()
+    tested = new.select("customer_id").distinct()
+    methods = {"similarity": customer_recommendations(known, products, k, tested)
+               .withColumnRenamed("recommended_product_id", "product_id"),
+               "popularity": popular_products(known, tested, k)}
+    size = new.agg(F.struct(F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("new_pairs"))).scalar()
+    reports = [
+        made.select("customer_id", "product_id")
+        .join(new.withColumn("_hit", F.lit(True)), ["customer_id", "product_id"], "left")
+        .agg(F.count(F.lit(1)).alias("recommended"), F.count("_hit").alias("hits"),
+             F.count_distinct(F.when(F.col("_hit"), F.col("customer_id"))).alias("customers_hit"),
+             F.count_distinct("product_id").alias("products_recommended"))
+        .select(F.lit(method).alias("method"), size.alias("_size"), "*")
+        for method, made in methods.items()]
+    return reports[0].unionByName(reports[1]).select(
+        "method", "_size.customers", "_size.new_pairs", "recommended", "hits", "customers_hit", "products_recommended",
+        F.try_divide("hits", "recommended").alias("hit_rate"),
+        F.try_divide("hits", "_size.new_pairs").alias("recall"))
+
+
 def interaction_matrix(inter: DataFrame, product_ids: Sequence[int]) -> DataFrame:
     """Wide customer x product 0/1 matrix for a caller-bounded list of products.
 
@@ -261,6 +317,11 @@ def customer_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_recommendations(interactions(*t), t[3])
 
 
+def recommendation_holdout_test_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return recommendation_holdout_test(purchases(*t), t[3])
+
+
 def recommendations_all_products_job(spark: SparkSession, root: str) -> DataFrame:
     return recommendations_all(interactions(*_tables(spark, root)))
 
@@ -282,11 +343,12 @@ def interaction_matrix_job(spark: SparkSession, root: str, top: int = 10) -> Dat
 
 # ---------------------------------------------------------------- DuckDB statements
 
-def _interactions_cte(statuses: str) -> str:
+def _interactions_cte(statuses: str, condition: str = "true") -> str:
     return f"""inter AS (
     SELECT DISTINCT o.customer_id, v.product_id
     FROM cur_lines l
     JOIN cur_orders o ON o.id = l.order_id AND o.status IN ({statuses}) AND o.customer_id IS NOT NULL
+         AND {condition}
     JOIN catalog_variants v ON v.id = l.product_variant_id
     JOIN catalog_products p ON p.id = v.product_id
 ), buyers AS (SELECT product_id, count(*) AS n FROM inter GROUP BY 1),
@@ -371,8 +433,9 @@ SELECT CAST(r.rnk AS INTEGER) AS rank, r.product_id AS recommended_product_id,
 FROM r LEFT JOIN catalog_products c ON c.id = r.product_id
 """
 
-CUSTOMER_RECOMMENDATIONS_SQL = f"""
-WITH {_CUR}, {_interactions_cte("'paid'")}, n AS (SELECT product_id, count(*) AS buyers FROM inter GROUP BY 1),
+def _customer_recommendations_sql(condition: str) -> str:
+    return f"""
+WITH {_CUR}, {_interactions_cte("'paid'", condition)}, n AS (SELECT product_id, count(*) AS buyers FROM inter GROUP BY 1),
 co AS (SELECT a.product_id AS a, b.product_id AS b, count(*) AS shared
        FROM inter a JOIN inter b ON a.customer_id = b.customer_id GROUP BY 1, 2),
 sims AS (SELECT a, b, shared / sqrt(CAST(na.buyers * nb.buyers AS DOUBLE)) AS similarity
@@ -388,3 +451,28 @@ SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id AS recommended_pro
        p.name AS recommended_product_name, score
 FROM ranked JOIN catalog_products p ON p.id = product_id WHERE rank <= 5
 """
+
+
+CUSTOMER_RECOMMENDATIONS_SQL = _customer_recommendations_sql("true")
+
+RECOMMENDATION_HOLDOUT_TEST_SQL = f"""
+WITH similar_products AS ({_customer_recommendations_sql("o.placed_at < TIMESTAMP '2026-01-01'")}),
+{_CUR}, {_interactions_cte("'paid'", "o.placed_at < TIMESTAMP '2026-01-01'")},
+later AS (WITH {_interactions_cte("'paid'", "o.placed_at < TIMESTAMP '2026-04-01'")} SELECT * FROM inter),
+new AS (SELECT * FROM (SELECT * FROM later EXCEPT SELECT * FROM inter) WHERE customer_id IN (SELECT customer_id FROM inter)),
+tested AS (SELECT DISTINCT customer_id FROM new),
+popular AS (
+    SELECT customer_id, product_id
+    FROM (SELECT customer_id, product_id, n FROM tested, buyers) ANTI JOIN inter USING (customer_id, product_id)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, product_id) <= 5
+), made AS (
+    SELECT 'similarity' AS method, customer_id, recommended_product_id AS product_id
+    FROM similar_products SEMI JOIN tested USING (customer_id)
+    UNION ALL SELECT 'popularity', * FROM popular
+)
+SELECT method, (SELECT count(*) FROM tested) AS customers, (SELECT count(*) FROM new) AS new_pairs, count(*) AS recommended,
+       count(hit) AS hits, count(DISTINCT customer_id) FILTER (hit) AS customers_hit,
+       count(DISTINCT product_id) AS products_recommended, count(hit) / count(*) AS hit_rate,
+       count(hit) / (SELECT count(*) FROM new) AS recall
+FROM made LEFT JOIN (SELECT *, true AS hit FROM new) USING (customer_id, product_id) GROUP BY method
+"""

@@ -94,18 +94,29 @@ def move_over(spark: SparkSession, source: str, target: str) -> None:
     context.rename(context.makeQualified(src), context.makeQualified(dst), options)
 
 
+def _joiner(spark: SparkSession, path: str):
+    """The file system of ``path`` that joins files: below the one adding checksums, which cannot."""
+    fs, _ = _fs(spark, path)
+    local = is_instance_of(spark.sparkContext._gateway, fs, spark.sparkContext._jvm.org.apache.hadoop.fs.FilterFileSystem)
+    return (fs.getRawFileSystem() if local else fs), local
+
+
+def can_join(spark: SparkSession, path: str) -> bool:
+    """Whether the store of ``path`` can join files itself; most object stores cannot."""
+    return bool(_joiner(spark, path)[0].hasPathCapability(_fs(spark, path)[1], "fs.capability.paths.concat"))
+
+
 def joined(spark: SparkSession, parts: list[str]) -> str:
     """Join files in order and return the path of the result; the parts may be gone afterwards.
 
-    The file system itself does it: HDFS links the blocks of the later files to
-    the first one, a local disk copies them to a new file.  Stores that can do
-    neither raise an error; write a folder of parts there.
+    The file system itself does it (see ``can_join``): HDFS links the blocks of
+    the later files to the first one, a local disk copies all to a new file.
     """
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     parts = [part for part in parts if file_size(spark, part)]
-    fs, target = _fs(spark, parts[0])
-    if is_instance_of(gateway, fs, jvm.org.apache.hadoop.fs.FilterFileSystem):
-        fs, target = fs.getRawFileSystem(), target.suffix(".joined")
+    (fs, local), target = _joiner(spark, parts[0]), _fs(spark, parts[0])[1]
+    if local:
+        target = target.suffix(".joined")
     else:
         parts = parts[1:]
     if parts:

@@ -51,7 +51,10 @@ def test_a_bad_value_is_reported_and_stops_the_load(spark, tmp_path):
     assert report == {"a": "unchanged", "b": "failed"}
 
 
-def test_single_file_export_replaces_the_earlier_file(spark, tmp_path):
+@pytest.mark.parametrize("can_join", [True, False])
+def test_single_file_export_replaces_the_earlier_file(spark, tmp_path, monkeypatch, can_join):
+    assert csv_io.files.can_join(spark, str(tmp_path))
+    monkeypatch.setattr(csv_io.files, "can_join", lambda *_: can_join)
     path = tmp_path / "out" / "t.csv"
     for n in (3, 2, 0):
         csv_io.write_csv_file(spark.range(n).repartition(3).selectExpr("id AS k", "'a\\nb' AS note"), str(path), sort_by=["k"])
