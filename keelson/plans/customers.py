@@ -86,6 +86,11 @@ def customer_paid_metrics(shop_orders: DataFrame, statuses: Sequence[str] = PAID
     agg = paid.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("paid_orders"), F.sum("total").alias("_revenue")
     )
+    return ticket_figures(agg, keep_ratio)
+
+
+def ticket_figures(sums: DataFrame, keep_ratio: bool = False) -> DataFrame:
+    """The paid metrics of ``sums(customer_id, paid_orders, _revenue)``."""
     cols = [
         "customer_id", "paid_orders",
         F.col("_revenue").cast(MONEY).alias("paid_revenue"),
@@ -93,7 +98,7 @@ def customer_paid_metrics(shop_orders: DataFrame, statuses: Sequence[str] = PAID
     ]
     if keep_ratio:
         cols.append((F.col("_revenue") / F.col("paid_orders")).alias("_ticket"))
-    return agg.select(*cols)
+    return sums.select(*cols)
 
 
 def customer_category_diversity(shop_orders: DataFrame, order_lines: DataFrame, variants: DataFrame,
@@ -158,7 +163,12 @@ def loyal_customers_top10(shop_orders, order_lines, variants, products, categori
 
     The top-k is taken before the shopper lookup, so the lookup joins k rows.
     """
-    top = loyal_top(shop_orders, order_lines, variants, products, categories, "id", min_categories, k)
+    return with_shopper_attributes(
+        loyal_top(shop_orders, order_lines, variants, products, categories, "id", min_categories, k), shoppers)
+
+
+def with_shopper_attributes(top: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The ranked loyal customers as stored in Gold."""
     attrs = shoppers.select(F.col("id").alias("customer_id"), *SHOPPER_ATTRIBUTES)
     out = top.join(attrs, "customer_id", "left")
     return out.select(
@@ -198,6 +208,11 @@ def loyal_categories_ranking(shop_orders, order_lines, variants, products, categ
         .agg(F.sum("quantity").cast("long").alias("total_quantity"),
              F.first("category_name").alias("category_name"))
     )
+    return ranked_categories(per_category)
+
+
+def ranked_categories(per_category: DataFrame) -> DataFrame:
+    """``per_category(category_id, total_quantity, category_name)``, most units first."""
     ranked = rank_small(per_category, [F.col("total_quantity").desc(), F.col("category_id").asc()],
                         "ranking_position")
     return ranked.select("category_id", "total_quantity", "category_name", "ranking_position")

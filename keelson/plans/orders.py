@@ -33,12 +33,12 @@ def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "id", version
     return latest_versions(current.unionByName(batch), key, version)
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the completely written ``v=N`` folders, oldest first."""
+def complete_versions(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """Paths of the completely written ``v=N`` folders, which hold the file ``marker``, oldest first."""
     if not files.exists(spark, folder):
         return []
     return [e.path for e in files.list_dir(spark, folder)
-            if e.name.startswith("v=") and files.exists(spark, f"{e.path}/_SUCCESS")]
+            if e.name.startswith("v=") and files.exists(spark, f"{e.path}/{marker}")]
 
 
 def run_numbers(path: str) -> tuple[int, int]:
@@ -53,10 +53,10 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/v={run_numbers(taken[-1])[0] + 1 if taken else 0:012d}"
 
 
-def live_runs(spark: SparkSession, table: str) -> list[str]:
+def live_runs(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> list[str]:
     """The runs that make up the stored table, newest first: those that no later run took in."""
     live: list[str] = []
-    for path in reversed(complete_versions(spark, table)):
+    for path in reversed(complete_versions(spark, table, marker)):
         if not live or run_numbers(path)[0] < run_numbers(live[-1])[1]:
             live.append(path)
     return live
