@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, reduce
 from itertools import chain
 
@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import on_driver, read_table
+from keelson.llm.tables import on_driver, read_table, stored
 from keelson.llm.words import WordTable
 
 # The classifier is fitted on at most this many labelled documents of each class.
@@ -41,52 +41,56 @@ def sentence_bounds(ends: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(ends[:-1]) + 1])
 
 
-def fit_sentence_weights(texts: list[str], labels: list[int], steps: int = 300) -> dict[str, float]:
-    """Weights of word features, and of ``""`` for the intercept.
+def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many toxic and how many clean documents of a batch hold each feature."""
+    for batch in batches:
+        features = cache(word_features)
+        seen = {0: Counter(), 1: Counter()}
+        for text, label in zip(batch["text"], batch["toxic"]):
+            seen[label].update(set(chain.from_iterable(map(features, set(text.lower().split())))))
+        found = sorted(seen[0].keys() | seen[1].keys())
+        yield pd.DataFrame({"feature": found, "in_toxic": [seen[1][f] for f in found], "in_clean": [seen[0][f] for f in found]})
+
+
+def sentence_evidence(text: str, active: Callable[[str], list[int]]) -> tuple[int, list[list[int]], list[int]]:
+    """The chosen features of a text's sentences: how many have none, the distinct sets of the others, and how often each occurs."""
+    sets: Counter[tuple[int, ...]] = Counter()
+    sentence: set[int] = set()
+    words = text.lower().split()
+    for i, word in enumerate(words):
+        sentence.update(active(word))
+        if i + 1 == len(words) or ends_sentence(word):
+            sets[tuple(sorted(sentence))] += 1
+            sentence = set()
+    plain = sets.pop((), 0)
+    kinds = sorted(sets)
+    return plain, [list(kind) for kind in kinds], [sets[kind] for kind in kinds]
+
+
+def fit_sentence_weights(evidence: list[tuple[int, int, list[list[int]], list[int]]], chosen: list[str],
+                         steps: int = 300) -> dict[str, float]:
+    """Weights of the ``chosen`` features, and of ``""`` for the intercept, from each document's label and evidence.
 
     A document is toxic if any of its sentences is: its probability is the
     noisy-or of the sentences' logistic scores.  Only document labels are known;
     the gradient gives each sentence its share of the blame.
     """
-    toxic = max(1, sum(labels))
-    clean = max(1, len(labels) - toxic)
-    features = cache(word_features)
-    seen = {0: Counter(), 1: Counter()}
-    for text, label in zip(texts, labels):
-        seen[label].update(set(chain.from_iterable(map(features, set(text.lower().split())))))
-    chosen = sorted(f for f, n in seen[1].items()
-                    if n >= LEAST_SUPPORT and n / toxic >= LEAST_LIFT * (seen[0][f] + 0.5) / clean)
-    number = {f: i for i, f in enumerate(chosen)}
-    active = cache(lambda word: [number[f] for f in features(word) if f in number])
-    closing = cache(ends_sentence)
-
-    # Sentences without any chosen feature differ only in their count.
-    rows, cols, owner, plain = [], [], [], np.zeros(len(texts))
-    for doc, text in enumerate(texts):
-        sentence: set[int] = set()
-        words = text.lower().split()
-        for i, word in enumerate(words):
-            sentence.update(active(word))
-            if i + 1 == len(words) or closing(word):
-                if sentence:
-                    rows += [len(owner)] * len(sentence)
-                    cols += sentence
-                    owner.append(doc)
-                else:
-                    plain[doc] += 1
-                sentence = set()
-    rows, cols, owner = (np.array(x, np.int64) for x in (rows, cols, owner))
-    y = np.array(labels, float)
+    docs = len(evidence)
+    y, plain = np.array([e[0] for e in evidence], float), np.array([e[1] for e in evidence], float)
+    kinds = [(doc, kind, n) for doc, (_, _, sets, times) in enumerate(evidence) for kind, n in zip(sets, times)]
+    owner, times = np.array([k[0] for k in kinds], np.int64), np.array([k[2] for k in kinds], float)
+    rows = np.repeat(np.arange(len(kinds)), [len(k[1]) for k in kinds]).astype(np.int64)
+    cols = np.array(list(chain.from_iterable(k[1] for k in kinds)), np.int64)
     weights, bias = np.zeros(len(chosen)), -6.0
     moment, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, steps + 1):
         score = 1 / (1 + np.exp(-np.clip(bias + np.bincount(rows, weights[cols], len(owner)), -30, 30)))
         base = 1 / (1 + math.exp(-bias))
-        none_toxic = np.exp(np.bincount(owner, np.log1p(-np.minimum(score, 1 - 1e-12)), len(texts)) + plain * math.log1p(-base))
+        none_toxic = np.exp(np.bincount(owner, times * np.log1p(-np.minimum(score, 1 - 1e-12)), docs) + plain * math.log1p(-base))
         blame = np.where(y == 1, none_toxic / np.maximum(1 - none_toxic, 1e-9), -1.0)
-        pull = blame[owner] * score
+        pull = blame[owner] * score * times
         slope = np.append(np.bincount(cols, pull[rows], len(chosen)), pull.sum() + (blame * plain).sum() * base)
-        slope = slope / max(1, len(texts)) - 1e-5 * np.append(weights, 0)
+        slope = slope / max(1, docs) - 1e-5 * np.append(weights, 0)
         moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         move = 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights + move[:-1], min(-2.0, bias + move[-1])
@@ -98,15 +102,32 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: dict[int, int] |
 
     The fit uses at most ``sample`` labels of each class, the first by a hash of
     their id, so the labels that are sent to the documents have a fixed bound.
-    Documents without a text and labels other than 0 and 1 are left out.  Without
-    toxic examples every document scores near zero.
+    Texts stay with the executors; the fit gets the chosen features of their
+    sentences only.  Documents without a text and labels other than 0 and 1 are
+    left out.  Without toxic examples every document scores near zero.
     """
-    drawn = [labels.where((F.col("toxic") == label) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").distinct()
+    drawn = [labels.where((F.col("toxic") == label) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int")).distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in (sample or SAMPLE_PER_CLASS).items()]
-    texts = on_driver(docs.where("text IS NOT NULL").select("doc_id", "text")
-                      .join(F.broadcast(reduce(DataFrame.unionByName, drawn)), "doc_id").select("text", "toxic"))
-    texts = texts.sort_values(["toxic", "text"])
-    return fit_sentence_weights(texts["text"].tolist(), texts["toxic"].astype(int).tolist())
+    texts = stored(docs.where("text IS NOT NULL").select("doc_id", "text")
+                   .join(F.broadcast(reduce(DataFrame.unionByName, drawn)), "doc_id").select("text", "toxic"), "labelled-texts")
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    toxic, clean = max(1, sizes.get(1, 0)), max(1, sizes.get(0, 0))
+    telling = (texts.mapInPandas(count_features, "feature string, in_toxic long, in_clean long")
+               .groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
+               .where((F.col("in_toxic") >= LEAST_SUPPORT)
+                      & (F.col("in_toxic") / toxic >= LEAST_LIFT * (F.col("in_clean") + 0.5) / clean)))
+    chosen = sorted(on_driver(telling.select("feature"))["feature"])
+    number = {f: i for i, f in enumerate(chosen)}
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        active = cache(lambda word: [number[f] for f in word_features(word) if f in number])
+        for batch in batches:
+            yield pd.DataFrame([(label, *sentence_evidence(text, active)) for text, label in zip(batch["text"], batch["toxic"])],
+                               columns=["toxic", "plain", "sets", "times"])
+
+    evidence = texts.mapInPandas(describe, "toxic int, plain long, sets array<array<int>>, times array<long>").toArrow()
+    # In a fixed order, so that the weights do not depend on how the texts were spread.
+    return fit_sentence_weights(sorted(zip(*[evidence[c].to_pylist() for c in ("toxic", "plain", "sets", "times")])), chosen)
 
 
 def toxicity(text: Column, weights: dict[str, float]) -> Column:
