@@ -98,3 +98,15 @@ def test_interaction_matrix(spark):
     inter = _inter(spark, [(1, 10), (1, 11), (2, 11), (3, 12)])
     m = {r["customer_id"]: (r["p_10"], r["p_11"]) for r in R.interaction_matrix(inter, [10, 11]).collect()}
     assert m == {1: (1, 1), 2: (0, 1), 3: (0, 0)}
+
+
+def test_pairs_and_scores_are_never_shuffled(spark):
+    # 60 customers with 40 of 80 products each: 96,000 pairs, 4,800 scores
+    inter = _inter(spark, [(c, (c + 2 * p) % 80) for c in range(60) for p in range(40)])
+    products = spark.range(80).select("id", F.col("id").cast("string").alias("name"))
+    pairs = R.item_similarity(inter)
+    assert pairs.count() == 2 * 40 * 40
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [_block") < plan.index("RepartitionByExpression [_block")
+    got = R.customer_recommendations(inter, products).filter("customer_id = 0").orderBy("rank").collect()
+    assert [(r.recommended_product_id, r.score) for r in got] == [(p, 0.0) for p in (1, 3, 5, 7, 9)]
