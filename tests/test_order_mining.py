@@ -46,6 +46,15 @@ def test_frequent_sets_of_few_or_no_baskets(spark):
     assert baskets.frequently_bought_together(rows.limit(0), 2).isEmpty()
 
 
+def test_frequent_sets_grow_only_from_frequent_ones(spark):
+    # one basket of 2,000 products that nobody else buys, and sets of four found in three baskets
+    rows = [(i, [4, 2, 3, 1]) for i in range(3)] + [(3, [1, 2]), (4, list(range(1, 2001)))]
+    found = baskets.frequent_sets(spark.createDataFrame(rows, "order_id long, items array<long>"), 3)
+    got = {tuple(r["items"]): r["freq"] for r in found.collect()}
+    expected = {chosen: 4 for size in range(1, 5) for chosen in combinations((1, 2, 3, 4), size)}
+    assert got == expected | {(1,): 5, (2,): 5, (1, 2): 5}
+
+
 def test_category_trees_of_a_long_chain_and_a_cycle(spark):
     rows = [(i, i - 1 if i > 1 else None) for i in range(1, 21)] + [(31, 32), (32, 31), (40, 40), (41, 99)]
     found = defaultdict(set)
