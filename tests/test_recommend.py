@@ -110,3 +110,12 @@ def test_pairs_and_scores_are_never_shuffled(spark):
     assert plan.index("Aggregate [_block") < plan.index("RepartitionByExpression [_block")
     got = R.customer_recommendations(inter, products).filter("customer_id = 0").orderBy("rank").collect()
     assert [(r.recommended_product_id, r.score) for r in got] == [(p, 0.0) for p in (1, 3, 5, 7, 9)]
+
+
+def test_listed_customers_get_the_same_as_among_all(spark):
+    inter = _inter(spark, [(c, p) for c in range(30) for p in range(c % 5, 50, c % 7 + 2)])
+    products = spark.range(50).select("id", F.col("id").cast("string").alias("name"))
+    some = spark.createDataFrame([(3,), (11,), (29,)], "customer_id long")
+    everyone = {tuple(r) for r in R.customer_recommendations(inter, products).collect()}
+    listed = {tuple(r) for r in R.customer_recommendations(inter, products, customers=some).collect()}
+    assert len(everyone) == 150 and listed == {r for r in everyone if r[0] in (3, 11, 29)}
