@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.money import MONEY
-from keelson.operators.versions import current_orders, unique_lines
+from keelson.operators.versions import current_orders, unique_lines_by_order
 from keelson.plans.customers import CURRENT_ORDERS_CTE
 from keelson.session import stored
 from keelson.sources.tables import CATALOG_PRODUCTS, CATALOG_VARIANTS, CATEGORIES, ORDER_LINES, SHOP_ORDERS, read_table
@@ -36,14 +36,16 @@ def category_tree_sales(shop_orders: DataFrame, order_lines: DataFrame, variants
     """Per category: paid units and revenue of its own and of its tree, and the orders with a line in the tree.
 
     Lines are summed per order and category first.  An order then counts once
-    per tree, however many categories of the tree it has lines in.
+    per tree, however many categories of the tree it has lines in.  All lines of
+    an order stay in one task, so its sums and trees are not shuffled.
     """
     paid = (current_orders(shop_orders, [], {"_paid": F.col("status") == "paid"}).filter("_paid")
             .select(F.col("id").alias("order_id")))
     category_of = (variants.select(F.col("id").alias("product_variant_id"), "product_id")
                    .join(products.select(F.col("id").alias("product_id"), F.col("category_id").alias("below")), "product_id"))
-    sold = (unique_lines(order_lines.select("id", "order_id", "product_variant_id", "quantity", "line_total"))
-            .join(category_of, "product_variant_id").join(paid, "order_id", "left_semi")
+    lines = (order_lines.select("id", "order_id", "product_variant_id", "quantity", "line_total")
+             .join(category_of, "product_variant_id").drop("product_id", "product_variant_id"))
+    sold = (unique_lines_by_order(lines).join(paid, "order_id", "left_semi")
             .groupBy("order_id", "below").agg(F.sum("quantity").alias("_units"), F.sum("line_total").alias("_revenue")))
     own = F.col("category_id") == F.col("below")
     trees = (sold.join(category_trees(categories), "below")

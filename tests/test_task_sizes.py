@@ -19,3 +19,9 @@ def test_rows_are_dealt_before_they_are_grouped(spark, small_root):
     for df in (unique_lines(s.order_lines), current_orders(s.shop_orders), current_orders(s.shop_orders, ["customer_id"])):
         # the plan lists the last step first
         assert plan(df).rindex("Aggregate(") < plan(df).index("Exchange")
+
+
+def test_category_trees_shuffle_no_sums_of_orders(spark, small_root):
+    s = Sources(spark, small_root)
+    made = category_tree.category_tree_sales(s.shop_orders, s.order_lines, s.catalog_variants, s.catalog_products, s.categories)
+    assert not [line for line in plan(made).splitlines() if "Exchange hashpartitioning" in line and line.count("#") > 1 and "order_id#" in line]
