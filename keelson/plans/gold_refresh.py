@@ -20,13 +20,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.ranking import top_k
 from keelson.operators.versions import latest_versions
-from keelson.plans import customers, gold, recommend
+from keelson.plans import customers, gold
 from keelson.plans.orders import MERGE_RATIO, live_runs, next_version, run_numbers
 from keelson.sources.loading import insert_if_absent
 from keelson.sources.tables import (
-    CATALOG_PRODUCTS, CATALOG_VARIANTS, CATEGORIES, ORDER_LINES, ORDER_RETURNS, RAW_COLUMNS, RETURN_LINES, SHOP_ORDERS, SHOPPERS,
+    CATALOG_PRODUCTS, CATALOG_VARIANTS, ORDER_LINES, ORDER_RETURNS, RAW_COLUMNS, RETURN_LINES, SHOP_ORDERS,
 )
 
 INSERTED_FACTS = ("fact_order_items", "fact_returns", "fact_return_items")
@@ -134,31 +133,6 @@ def product_changes(lines: DataFrame, buyers: DataFrame, places: DataFrame) -> D
     return sums.filter("lines != 0 OR counted_lines != 0 OR units != 0")
 
 
-# ---------------------------------------------------------------- results
-
-def result_tables(sales: DataFrame, bought: DataFrame, catalogue: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The loyal-customer, loyal-category and recommendation tables from the two tables of sums."""
-    names = catalogue[CATEGORIES].select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
-    revenue = F.when(F.col("priced_orders") > 0, F.col("revenue"))
-    tickets = customers.ticket_figures(
-        sales.filter("paid_orders > 0").select("customer_id", "paid_orders", revenue.alias("_revenue")), keep_ratio=True)
-    bought = bought.filter("lines > 0")
-    diversity = (bought.join(names, "category_id", "left_semi").groupBy("customer_id")
-                 .agg(F.count_distinct("category_id").alias("category_diversity"))
-                 .filter(F.col("category_diversity") >= customers.MIN_CATEGORIES))
-    top = top_k(tickets.join(diversity, "customer_id"), customers.rank_order(), customers.TOP_K, "ranking_position")
-    units = F.when(F.sum("counted_lines") > 0, F.sum("units"))
-    per_category = (bought.filter("category_id IS NOT NULL").join(F.broadcast(top.select("customer_id")), "customer_id", "left_semi")
-                    .groupBy("category_id").agg(units.alias("total_quantity"))
-                    .join(names, "category_id", "left"))
-    return {
-        "aux_loyal_customers": customers.with_shopper_attributes(top, catalogue[SHOPPERS]),
-        "aux_loyal_categories": customers.ranked_categories(per_category),
-        "aux_recommendations": recommend.product_recommendations(
-            bought.select("customer_id", "product_id"), catalogue[CATALOG_PRODUCTS]),
-    }
-
-
 # ---------------------------------------------------------------- jobs
 
 def refresh_layer(spark: SparkSession, layer: str, exports: Mapping[str, DataFrame],
@@ -214,7 +188,7 @@ def refresh_layer(spark: SparkSession, layer: str, exports: Mapping[str, DataFra
     store("customer_products", product_changes(lines, buyers.withColumnRenamed("id", "order_id"), places))
 
     now = [run, *runs]
-    results = result_tables(_sums(spark, now, "customer_sales"), _sums(spark, now, "customer_products"), catalogue)
+    results = gold.result_tables(_sums(spark, now, "customer_sales"), _sums(spark, now, "customer_products"), catalogue)
     for name, table in results.items():
         store(name, table)
 

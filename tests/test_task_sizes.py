@@ -25,3 +25,7 @@ def test_category_trees_shuffle_no_sums_of_orders(spark, small_root):
     s = Sources(spark, small_root)
     made = category_tree.category_tree_sales(s.shop_orders, s.order_lines, s.catalog_variants, s.catalog_products, s.categories)
     assert not [line for line in plan(made).splitlines() if "Exchange hashpartitioning" in line and line.count("#") > 1 and "order_id#" in line]
+
+
+def test_a_counted_key_takes_few_columns():
+    assert max(gold._places(gold.FOREIGN_KEYS)) == 2
