@@ -29,3 +29,10 @@ def test_category_trees_shuffle_no_sums_of_orders(spark, small_root):
 
 def test_a_counted_key_takes_few_columns():
     assert max(gold._places(gold.FOREIGN_KEYS)) == 2
+
+
+def test_materialized_tables_lie_in_key_order(spark, small_root):
+    lines = Sources(spark, small_root).order_lines
+    table = gold_export.materialize({"fact_order_items": gold.fact_order_items(lines, in_order=True)})["fact_order_items"]
+    ids = [r[0] for r in table.select("order_item_id").collect()]
+    assert ids == sorted(ids) and len(ids) == lines.select("id").distinct().count()
