@@ -36,3 +36,15 @@ def test_materialized_tables_lie_in_key_order(spark, small_root):
     table = gold_export.materialize({"fact_order_items": gold.fact_order_items(lines, in_order=True)})["fact_order_items"]
     ids = [r[0] for r in table.select("order_item_id").collect()]
     assert ids == sorted(ids) and len(ids) == lines.select("id").distinct().count()
+
+
+def test_records_are_joined_across_batches_and_splits():
+    # made-up lines: a record over three lines, one cut by the end of the first split
+    rows = [("f", 0, "a", False, False), ("f", 0, '"b', True, False), ("f", 0, "c", False, False), ("f", 0, 'd"', True, False),
+            ("f", 0, '"e', True, False), ("f", 9, 'g"', True, True), ("f", 9, "h", False, True)]
+    names = ["file_path", "file_block_start", "line", "odd", "opened"]
+    for size in (1, 2, 3, 7):
+        batches = [pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows[i:i + size]]) for i in range(0, len(rows), size)]
+        found = [tuple(r.values())[1:] for batch in join_lines(iter(batches)) for r in batch.to_pylist()]
+        assert found == [(0, 0, "a", True, True), (0, 1, '"b\nc\nd"', True, True), (0, 2, '"e', True, False),
+                         (9, -1, 'g"', False, True), (9, 0, "h", True, True)]
