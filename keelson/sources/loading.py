@@ -174,9 +174,9 @@ def header_checked_load(spark: SparkSession, path: str, warehouse: str, table: s
     if not target.limit(1).isEmpty():
         raise LoadError(f"table {table} is not empty; resume the load instead")
     rows = scan_csv(spark, path, _schema_of(target), multi_line=has_line_breaks(spark, path))
-    n = rows.count()
     rows.write.mode("append").parquet(f"{warehouse}/{table}")
-    return n
+    # the table was empty, so its rows are those of the file, which need not be read again
+    return spark.read.parquet(f"{warehouse}/{table}").count()
 
 
 def resume_load(spark: SparkSession, path: str, warehouse: str, table: str) -> tuple[int, int]:
