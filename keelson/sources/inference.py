@@ -38,23 +38,22 @@ _DECIMAL = r"^[+-]?(\d+\.\d*|\.\d+|\d+)$"
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(" \t\n\x0b\f\r"))
 
 
-def cell_flag(raw: Column) -> Column:
-    """Evidence flag of one cell (0 for blank)."""
-    s = _strip(raw)
-    lower = F.lower(s)
-    valid_date = F.try_to_timestamp(F.substring(s, 1, 10), F.lit("yyyy-MM-dd")).isNotNull()
+def cell_flag(s: Column) -> Column:
+    """Evidence flag of one cell without the spaces around it (0 for blank); cheap tests come before patterns."""
+    integer = (F.when(s.try_cast("int").isNotNull(), F.lit(_INT))
+               .when(s.try_cast("bigint").isNotNull(), F.lit(_BIG)).otherwise(F.lit(_NUMINT)))
     return (
-        F.when(raw.isNull() | (s == ""), F.lit(0))
-        .when(lower.isin("true", "false"), F.lit(_BOOL))
-        .when(s.contains("-") & s.rlike(_ISO) & valid_date, F.lit(_TS))
+        F.when(s.isNull() | (s == ""), F.lit(0))
+        .when(F.octet_length(s).isin(4, 5) & F.lower(s).isin("true", "false"), F.lit(_BOOL))
+        # signs, the point and digits lie between "+" and "9"
+        .when(~F.ascii(s).between(ord("+"), ord("9")), F.lit(_TEXT))
+        .when(s.contains("-") & s.rlike(_ISO) & F.substring(s, 1, 10).try_cast("date").isNotNull(), F.lit(_TS))
         .when(s.startswith("0") & (F.length(s) > 1) & ~s.contains("."), F.lit(_ZERO_TEXT))
-        .when(s.rlike(_INTEGER) & s.try_cast("int").isNotNull(), F.lit(_INT))
-        .when(s.rlike(_INTEGER) & s.try_cast("bigint").isNotNull(), F.lit(_BIG))
-        .when(s.rlike(_INTEGER), F.lit(_NUMINT))
-        .when(s.rlike(_DECIMAL) & ~s.rlike(_INTEGER) & s.try_cast("double").isNotNull(), F.lit(_NUM))
+        .when(s.rlike(_INTEGER), integer)
+        .when(s.rlike(_DECIMAL) & s.try_cast("double").isNotNull(), F.lit(_NUM))
         .otherwise(F.lit(_TEXT))
     )
 
@@ -96,13 +95,14 @@ def infer_many(tables: dict[str, DataFrame], text_columns: Sequence[str] = ("cpf
     cells = parts[0]
     for p in parts[1:]:
         cells = cells.unionByName(p)
-    flag = cell_flag(F.col("v"))
-    plain = F.regexp_replace(_strip(F.col("v")), r"^[+-]", "")
-    num = flag.isin(_NUM, _NUMINT, _INT, _BIG)
-    frac = F.when(num & plain.contains("."), F.length(F.substring_index(plain, ".", -1))).otherwise(0)
-    whole = F.when(num, F.length(F.regexp_replace(F.substring_index(plain, ".", 1), "^0+", ""))).otherwise(0)
-    stats = {(r["table_name"], r["pos"]): r for r in cells.groupBy("table_name", "pos").agg(
-        F.bit_or(flag).alias("f"), F.max(frac).alias("s"), F.max(whole).alias("w")).collect()}
+    # each step is a column of its own, so that it is computed once per cell
+    judged = (cells.select("table_name", "pos", _strip(F.col("v")).alias("v"))
+              .withColumn("flag", cell_flag(F.col("v"))))
+    num = F.col("flag").isin(_NUM, _NUMINT, _INT, _BIG)
+    frac = F.when(num & F.col("v").contains("."), F.length(F.substring_index("v", ".", -1))).otherwise(0)
+    whole = F.when(num, F.length(F.ltrim(F.substring_index("v", ".", 1), F.lit("+-0")))).otherwise(0)
+    stats = {(r["table_name"], r["pos"]): r for r in judged.groupBy("table_name", "pos").agg(
+        F.bit_or("flag").alias("f"), F.max(frac).alias("s"), F.max(whole).alias("w")).collect()}
     out: dict[str, list[dict]] = {}
     for name, df in tables.items():
         entries = []

@@ -48,3 +48,12 @@ def test_records_are_joined_across_batches_and_splits():
         found = [tuple(r.values())[1:] for batch in join_lines(iter(batches)) for r in batch.to_pylist()]
         assert found == [(0, 0, "a", True, True), (0, 1, '"b\nc\nd"', True, True), (0, 2, '"e', True, False),
                          (9, -1, 'g"', False, True), (9, 0, "h", True, True)]
+
+
+def test_types_of_unusual_cells(spark):
+    cells = {"a": ["2024-02-30", "BIGINT"], "b": [" 12\t", "-7"], "c": ["+00012.50", ".5"], "d": ["9999999999", "1"], "e": ["007", "8"],
+             "f": ["TRUE", "false"], "g": ["2024-02-29T10:00:00Z", "2024-01-01"], "h": ["99999999999999999999", "5"], "i": ["-", "1"]}
+    df = spark.createDataFrame([[v[i] for v in cells.values()] for i in range(2)], ", ".join(f"{c} string" for c in cells))
+    found = infer_types(df.select(*[F.col(c) for c in cells]))
+    assert [e["inferred_type"] for e in found] == ["TEXT", "INTEGER", "NUMERIC", "BIGINT", "TEXT", "BOOLEAN", "TIMESTAMP", "NUMERIC", "TEXT"]
+    assert (found[2]["precision"], found[2]["scale"]) == (4, 2)
