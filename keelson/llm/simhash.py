@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import numbered_rows, read_table, stored
+from keelson.llm.tables import numbered_rows, only_rows, read_table, stored
 from keelson.operators.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -223,7 +223,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     ids = numbered.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
     kept = groups.join(ids, F.col("doc_id") == F.col("row")).groupBy("component_id").agg(first.alias(row)).select(row)
-    return numbered.join(stored(kept, "kept-rows"), row, "left_semi").drop(row)
+    return only_rows(numbered, row, kept).drop(row)
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
