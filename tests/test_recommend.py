@@ -112,6 +112,23 @@ def test_pairs_and_scores_are_never_shuffled(spark):
     assert [(r.recommended_product_id, r.score) for r in got] == [(p, 0.0) for p in (1, 3, 5, 7, 9)]
 
 
+def test_recommendations_shuffle_baskets_only(spark):
+    inter = _inter(spark, [(c, (c * 7 + p * p) % 90) for c in range(50) for p in range(c % 9 + 1)]).distinct()
+    products = spark.range(90).select("id", F.col("id").cast("string").alias("name"))
+    made = R.customer_recommendations(inter, products)
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [_block" in plan and "similarit" not in plan
+    baskets, similar = {}, {(r.product_a, r.product_b): r.similarity for r in R.item_similarity(inter).collect()}
+    for c, p in inter.collect():
+        baskets.setdefault(c, set()).add(p)
+    sold = set().union(*baskets.values())
+    expected = set()
+    for c, items in baskets.items():
+        scores = {p: round(sum(similar.get((i, p), 0) for i in items), 9) for p in sold - items}
+        expected |= {(c, i + 1, p, scores[p]) for i, p in enumerate(sorted(scores, key=lambda p: (-scores[p], p))[:5])}
+    assert {(r.customer_id, r.rank, r.recommended_product_id, round(r.score, 9)) for r in made.collect()} == expected
+
+
 def test_listed_customers_get_the_same_as_among_all(spark):
     inter = _inter(spark, [(c, p) for c in range(30) for p in range(c % 5, 50, c % 7 + 2)])
     products = spark.range(50).select("id", F.col("id").cast("string").alias("name"))
