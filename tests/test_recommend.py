@@ -112,6 +112,14 @@ def test_pairs_and_scores_are_never_shuffled(spark):
     assert [(r.recommended_product_id, r.score) for r in got] == [(p, 0.0) for p in (1, 3, 5, 7, 9)]
 
 
+def test_pairs_of_one_product_leave_other_baskets_out(spark):
+    inter = _inter(spark, [(c, p) for c in range(40) for p in range(c % 5, 60, c % 7 + 2)])
+    one = R.item_similarity(inter, chunk=4, product=3)
+    assert sorted(one.collect()) == sorted(R.item_similarity(inter).filter("product_a = 3").collect())
+    plan = one._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+
+
 def test_recommendations_shuffle_baskets_only(spark):
     inter = _inter(spark, [(c, (c * 7 + p * p) % 90) for c in range(50) for p in range(c % 9 + 1)]).distinct()
     products = spark.range(90).select("id", F.col("id").cast("string").alias("name"))
