@@ -31,6 +31,13 @@ def test_a_counted_key_takes_few_columns():
     assert max(gold._places(gold.FOREIGN_KEYS)) == 2
 
 
+def test_keys_of_facts_are_counted_where_they_lie(spark, small_root):
+    s = Sources(spark, small_root)
+    tables = {"fact_orders": gold.fact_orders(s.shop_orders), "fact_order_items": gold.fact_order_items(s.order_lines)}
+    checked = gold.key_checks(tables, {name: gold.GOLD_KEYS[name] for name in tables})
+    assert plan(checked).count("Exchange hashpartitioning") == len(tables)
+
+
 def test_materialized_tables_lie_in_key_order(spark, small_root):
     lines = Sources(spark, small_root).order_lines
     table = gold_export.materialize({"fact_order_items": gold.fact_order_items(lines, in_order=True)})["fact_order_items"]
